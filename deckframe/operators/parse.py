@@ -54,12 +54,14 @@ def _when_ok(ok: Column, value: Column) -> Column:
     return F.when(ok, value)
 
 
-def parse_archidekt(docs: DataFrame, url_template: str = ARCHIDEKT_URL) -> DataFrame:
+def parse_archidekt(docs: DataFrame, url_template: str = ARCHIDEKT_URL,
+                    keep: list[str] | None = None) -> DataFrame:
     """First-site deck documents (``seq, idx, deck_json, fetched_at``) to canonical decks.
 
     Cards keep list order; a card is in the command zone when its categories
     hold exactly ``Commander`` or ``commander``.  Without a ``cards`` key the
-    card list is null, which leaves stored cards alone.
+    card list is null, which leaves stored cards alone.  ``keep`` names input
+    columns carried through unchanged.
     """
     d = F.col("_d")
     parsed = docs.withColumn("_d", F.when(is_object(F.col("deck_json")),
@@ -100,6 +102,7 @@ def parse_archidekt(docs: DataFrame, url_template: str = ARCHIDEKT_URL) -> DataF
         "fetched_at",
         # the raw id, used to attribute a rejected version to its deck
         F.coalesce(deck_id, F.get_json_object("deck_json", "$.id")).alias("raw_deck_id"),
+        *(keep or []),
     )
     return out
 
@@ -197,12 +200,11 @@ def validate_decks(parsed: DataFrame) -> DataFrame:
     cards = F.coalesce(F.col("cards"), F.array().cast(CARDS_TYPE))
     counted = F.when(is_a, cards).otherwise(F.filter(cards, lambda c: c["zone"] == "main"))
     total = F.aggregate(counted, F.lit(0).cast("bigint"), lambda acc_, c: acc_ + F.coalesce(c["qty"], F.lit(0)))
-    return acc.select(
-        "source_name", "seq", "idx", "source_deck_id", total.alias("total_qty"),
-    ).withColumn("bad_size", (F.col("total_qty") < 80) | (F.col("total_qty") > 120)).withColumn(
-        "no_commander",
-        F.when(F.col("source_name") == "archidekt",
-               F.size(F.filter(cards, lambda c: c["zone"] == "command")) == 0).otherwise(F.lit(False)))
+    no_cmd = F.when(is_a, F.size(F.filter(cards, lambda c: c["zone"] == "command")) == 0).otherwise(F.lit(False))
+    return (acc.select("source_name", "seq", "idx", "source_deck_id", total.alias("total_qty"),
+                       no_cmd.alias("no_commander"))
+            .withColumn("bad_size", (F.col("total_qty") < 80) | (F.col("total_qty") > 120))
+            .select("source_name", "seq", "idx", "source_deck_id", "total_qty", "bad_size", "no_commander"))
 
 
 def commander_problems(cards: Column) -> Column:
