@@ -65,20 +65,20 @@ def browse_tokens(html: Column, first: int = 20) -> Column:
 def _search_pages(responses: DataFrame, kind: str, source: str | None = None) -> DataFrame:
     rows = landed(responses, [kind], source, columns=[
         "seq", "source_name", "search_term", "search_pos", "page", "http_status", "body",
-        "fetched_at"])
+        "fetched_at"], dedupe=False)
     return rows.filter(ok_status())
 
 
 def extract_anchor_ids(responses: DataFrame) -> DataFrame:
     """``(seq, deck_id)`` for every distinct anchor deck link of a search page."""
     pages = _search_pages(responses, "search_html")
-    return pages.select("seq", F.explode(anchor_deck_ids(F.col("body"))).alias("deck_id"))
+    return pages.select("seq", F.explode(anchor_deck_ids(F.col("body"))).alias("deck_id")).distinct()
 
 
 def extract_href_ids(responses: DataFrame) -> DataFrame:
     """Fallback ids: any quoted lower-case ``href`` to a deck, comments and scripts included."""
     pages = _search_pages(responses, "search_html")
-    return pages.select("seq", F.explode(href_deck_ids(F.col("body"))).alias("deck_id"))
+    return pages.select("seq", F.explode(href_deck_ids(F.col("body"))).alias("deck_id")).distinct()
 
 
 def extract_browse_ids(responses: DataFrame, first: int = 20, min_length: int = 6) -> DataFrame:
@@ -88,7 +88,8 @@ def extract_browse_ids(responses: DataFrame, first: int = 20, min_length: int =
                          F.posexplode(browse_tokens(F.col("body"), first)).alias("idx", "deck_id"))
             .filter(F.length("deck_id") >= min_length)
             .select("seq", F.col("idx").cast("int").alias("idx"), "deck_id", "search_term",
-                    "search_pos"))
+                    "search_pos")
+            .dropDuplicates(["seq", "idx"]))
 
 
 SEARCH_JSON_SCHEMA = "data ARRAY<STRUCT<publicId: STRING, visibility: STRING>>"
@@ -101,7 +102,8 @@ def extract_public_ids(responses: DataFrame, source: str | None = None) -> DataF
                          F.posexplode(F.from_json("body", SEARCH_JSON_SCHEMA)["data"]).alias("idx", "d"))
     return (items.filter((F.col("d.publicId") != "") & (F.col("d.visibility") == "public"))
             .select("seq", "search_term", "page", F.col("idx").cast("int").alias("idx"),
-                    F.col("d.publicId").alias("deck_id"), "search_pos", "fetched_at"))
+                    F.col("d.publicId").alias("deck_id"), "search_pos", "fetched_at")
+            .dropDuplicates(["seq", "idx"]))
 
 
 def embedded_deck(html: Column) -> Column:
@@ -114,7 +116,8 @@ def embedded_deck(html: Column) -> Column:
 def extract_embedded_decks(responses: DataFrame, source: str | None = None) -> DataFrame:
     """Deck payloads recovered from saved deck pages (``seq, deck_id, found, deck_json``)."""
     pages = landed(responses, ["deck_html"], source, columns=[
-        "seq", "source_name", "deck_id", "http_status", "body", "fetched_at"]).filter(ok_status())
-    out = pages.select("seq", "deck_id", "fetched_at", embedded_deck(F.col("body")).alias("deck_json"))
+        "seq", "source_name", "deck_id", "http_status", "body", "fetched_at"], dedupe=False).filter(ok_status())
+    out = (pages.select("seq", "deck_id", "fetched_at", embedded_deck(F.col("body")).alias("deck_json"))
+           .dropDuplicates(["seq"]))
     return out.select("seq", "deck_id", F.col("deck_json").isNotNull().alias("found"), "deck_json",
                       "fetched_at")

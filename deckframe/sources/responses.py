@@ -9,11 +9,14 @@ from deckframe.functions.jsonx import has_key, is_object
 
 
 def landed(responses: DataFrame, kinds: tuple[str, ...] | list[str],
-           source_name: str | None = None, columns: list[str] | None = None) -> DataFrame:
+           source_name: str | None = None, columns: list[str] | None = None,
+           dedupe: bool = True) -> DataFrame:
     """Responses of the given kinds (and source), one row per ``seq``.
 
     Rows that share ``seq`` are copies of one landing, so any one is kept.
-    The filter and the column list reach the Parquet scan.
+    The filter and the column list reach the Parquet scan.  Callers whose
+    output is much smaller than the page pass ``dedupe=False`` and drop the
+    copies from their output instead, so page bodies never cross a shuffle.
     """
     cond = F.col("kind").isin(list(kinds))
     if source_name is not None:
@@ -21,7 +24,7 @@ def landed(responses: DataFrame, kinds: tuple[str, ...] | list[str],
     df = responses.filter(cond)
     if columns is not None:
         df = df.select(*columns)
-    return df.dropDuplicates(["seq"])
+    return df.dropDuplicates(["seq"]) if dedupe else df
 
 
 def ok_status(col: str = "http_status") -> Column:
