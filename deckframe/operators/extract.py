@@ -117,7 +117,8 @@ def extract_embedded_decks(responses: DataFrame, source: str | None = None) -> D
     """Deck payloads recovered from saved deck pages (``seq, deck_id, found, deck_json``)."""
     pages = landed(responses, ["deck_html"], source, columns=[
         "seq", "source_name", "deck_id", "http_status", "body", "fetched_at"], dedupe=False).filter(ok_status())
-    out = (pages.select("seq", "deck_id", "fetched_at", embedded_deck(F.col("body")).alias("deck_json"))
+    out = (pages.select("seq", "source_name", "deck_id", "fetched_at",
+                        embedded_deck(F.col("body")).alias("deck_json"))
            .dropDuplicates(["seq"]))
     return out.select("seq", "deck_id", F.col("deck_json").isNotNull().alias("found"), "deck_json",
-                      "fetched_at")
+                      "fetched_at", "source_name")

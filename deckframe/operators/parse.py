@@ -162,6 +162,75 @@ def parse_moxfield(docs: DataFrame, url_template: str = MOXFIELD_URL) -> DataFra
     )
 
 
+GENERIC_KEYS = ["title", "author", "url", "format", "cards", "commanders"]
+
+
+def _text(v: Column) -> Column:
+    """A JSON value as text: strings as they are, other values as JSON; null for JSON null."""
+    return F.try_variant_get(v, "$", "string")
+
+
+def _generic_card(v: Column, zone: str) -> Column:
+    """One card element of any shape: a bare name, or an object with name/quantity/oracle fields."""
+    return F.struct(
+        F.coalesce(F.try_variant_get(v, "$.name", "string"), F.try_variant_get(v, "$.card.name", "string"),
+                   F.when(F.schema_of_variant(v) == "STRING", _text(v)), F.lit("")).alias("name"),
+        (F.lit(1) if zone == "command" else
+         F.coalesce(F.try_variant_get(v, "$.quantity", "int"), F.try_variant_get(v, "$.qty", "int"),
+                    F.lit(1))).alias("qty"),
+        F.lit(zone).alias("zone"),
+        F.nullif(F.coalesce(F.try_variant_get(v, "$.oracle_id", "string"),
+                            F.try_variant_get(v, "$.oracleId", "string"),
+                            F.try_variant_get(v, "$.card.oracleId", "string")), F.lit("")).alias("oracle_id"))
+
+
+def parse_generic(docs: DataFrame, url_template: str | None = None) -> DataFrame:
+    """Deck documents of a site without a dedicated parser to canonical decks.
+
+    ``docs`` has ``source_name, seq, idx, deck_id, deck_json, fetched_at``.
+    Field fallbacks: ``title`` else ``name``; ``author`` else ``user`` (an
+    object is kept as its JSON text); ``url`` else the template or empty;
+    ``format`` else ``Commander``.  ``cards`` elements become main-zone cards
+    and ``commanders`` elements command-zone cards with quantity 1; an element
+    is a bare name or an object with ``name``/``card.name``, ``quantity``/``qty``
+    and ``oracle_id``/``oracleId``/``card.oracleId``.  Every other top-level
+    key is kept in ``extra`` as a JSON object.  The site deck id is the
+    requested ``deck_id``, else the document's ``id``.
+    """
+    m = F.col("_m")
+    parsed = docs.withColumn("_m", F.when(is_object(F.col("deck_json")),
+                                          F.from_json("deck_json", "map<string,variant>")))
+
+    def field(key: str) -> Column:
+        return _text(m[key])
+
+    def elements(key: str) -> Column:
+        return F.coalesce(F.try_variant_get(m[key], "$", "array<variant>"), F.array().cast("array<variant>"))
+
+    deck_id = F.coalesce(F.col("deck_id"), field("id"))
+    url = field("url")
+    if url_template is not None:
+        url = F.coalesce(url, _url(url_template, deck_id))
+    main = F.transform(F.filter(elements("cards"), lambda v: ~F.is_variant_null(v)),
+                       lambda v: _generic_card(v, "main"))
+    command = F.transform(F.filter(elements("commanders"), lambda v: ~F.is_variant_null(v)),
+                          lambda v: _generic_card(v, "command"))
+    ok = m.isNotNull()
+    return parsed.select(
+        "source_name", "seq", F.col("idx").cast("int").alias("idx"),
+        _when_ok(ok, deck_id).alias("source_deck_id"),
+        _when_ok(ok, F.coalesce(field("title"), field("name"), F.lit(""))).alias("title"),
+        _when_ok(ok, F.coalesce(field("author"), field("user"), F.lit(""))).alias("author"),
+        _when_ok(ok, F.coalesce(url, F.lit(""))).alias("url"),
+        _when_ok(ok, F.coalesce(field("format"), F.lit("Commander"))).alias("format"),
+        _when_ok(ok, F.concat(main, command).cast(CARDS_TYPE)).alias("cards"),
+        _when_ok(ok, F.size(command)).alias("commander_count"),
+        _when_ok(ok, F.to_json(F.map_filter(m, lambda k, v: ~k.isin(*GENERIC_KEYS)))).alias("extra"),
+        F.when(~ok, F.lit("malformed")).alias("reject_reason"),
+        "fetched_at",
+    )
+
+
 def moxfield_payloads(responses: DataFrame, require_nonempty: bool = False) -> DataFrame:
     """Usable second-site payloads: API bodies and embedded page states.
 

@@ -44,7 +44,7 @@ def read_bulk_pages(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Each element keeps its own JSON text, so a bad deck is rejected alone and
     never loses its page.  Returns ``(decks, unused_pages)``; ``decks`` has
-    ``seq, idx, deck_json, fetched_at`` and ``unused_pages`` has ``seq, reason``.
+    ``seq, idx, deck_json, fetched_at, source_name`` and ``unused_pages`` has ``seq, reason``.
     """
     pages = landed(responses, ["bulk_page"], columns=[
         "seq", "source_name", "http_status", "transport_error", "body", "fetched_at"])
@@ -58,8 +58,8 @@ def read_bulk_pages(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(F.col("_results").isNull(), F.lit("no_results")))
     staged = parsed.withColumn("_reason", reason)
     decks = (staged.filter(F.col("_reason").isNull())
-             .select("seq", "fetched_at", F.posexplode("_results").alias("idx", "deck_json"))
-             .select("seq", F.col("idx").cast("int").alias("idx"), "deck_json", "fetched_at"))
+             .select("seq", "source_name", "fetched_at", F.posexplode("_results").alias("idx", "deck_json"))
+             .select("seq", F.col("idx").cast("int").alias("idx"), "deck_json", "fetched_at", "source_name"))
     unused = staged.filter(F.col("_reason").isNotNull()).select("seq", F.col("_reason").alias("reason"))
     return decks, unused
 

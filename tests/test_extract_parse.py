@@ -132,3 +132,35 @@ def test_constraint_violations(spark):
     docs, _ = resp.read_bulk_pages(responses(spark, [response(1, "bulk_page", {"results": [bad, twice, fine]})]))
     got = {r["source_deck_id"]: r["reasons"] for r in p.find_constraint_violations(p.parse_archidekt(docs)).collect()}
     assert got == {"1": ["null_commander_id"], "2": ["repeated_commander_id"]}
+
+
+def test_generic_fallbacks_and_extra(spark):
+    from deckframe.jobs.payloads import generic_documents
+    # made-up documents of a site without its own parser
+    full = {"title": "T", "name": "ignored", "author": "ann", "url": "u/1", "format": "Brawl",
+            "cards": [{"name": "A", "quantity": 3, "oracle_id": "oa"}, "B", None,
+                      {"card": {"name": "C", "oracleId": "oc"}, "qty": 2}],
+            "commanders": ["K"], "views": 7, "tags": [1, 2]}
+    fallback = {"name": "N", "user": {"id": 5}, "id": 42, "title": None}
+    bare = {}
+    r = responses(spark, [response(1, "deck_json", full, source="other", deck_id="d1"),
+                          response(2, "deck_json", fallback, source="other"),
+                          response(3, "deck_json", bare, source="other", deck_id="d3"),
+                          response(4, "deck_json", "[1, 2]", source="other", deck_id="d4"),
+                          response(5, "bulk_page", {"results": [fallback]}, source="other")])
+    rows = {(row["seq"], row["idx"]): row for row in p.parse_generic(generic_documents(r)).collect()}
+    a = rows[(1, 0)]
+    assert (a["source_name"], a["source_deck_id"], a["title"], a["author"], a["url"], a["format"]) == (
+        "other", "d1", "T", "ann", "u/1", "Brawl")
+    assert [(c["name"], c["qty"], c["zone"], c["oracle_id"]) for c in a["cards"]] == [
+        ("A", 3, "main", "oa"), ("B", 1, "main", None), ("C", 2, "main", "oc"), ("K", 1, "command", None)]
+    assert a["commander_count"] == 1 and json.loads(a["extra"]) == {"name": "ignored", "views": 7, "tags": [1, 2]}
+    b = rows[(2, 0)]
+    assert (b["source_deck_id"], b["title"], json.loads(b["author"]), b["url"], b["format"]) == (
+        "42", "N", {"id": 5}, "", "Commander")
+    assert b["cards"] == [] and json.loads(b["extra"]) == {"name": "N", "user": {"id": 5}, "id": 42}
+    assert rows[(5, 0)]["title"] == "N" and rows[(5, 0)]["source_deck_id"] == "42"
+    c = rows[(3, 0)]
+    assert (c["title"], c["author"], c["format"], c["cards"], c["extra"], c["reject_reason"]) == (
+        "", "", "Commander", [], "{}", None)
+    assert (4, 0) not in rows  # a body that is not an object is a failed response, not a document
