@@ -6,6 +6,8 @@ import itertools
 import math
 import random
 
+import pytest
+
 from deckframe.operators import analysis as a
 from deckframe.operators import similarity as s
 from tests.builders import cards, cards_from_sets
@@ -69,12 +71,7 @@ def test_duplicate_decks_ignore_order_and_row_splits(spark):
     assert got == {1: (1, 3), 2: (1, 3), 4: (1, 3)}
 
 
-def test_tfidf_neighbors_equal_brute_force(spark):
-    rng = random.Random(11)
-    pool = [f"k{i}" for i in range(40)]
-    sets = {d: rng.sample(pool, rng.randint(3, 12)) for d in range(1, 31)}
-    rows = [(d, p, c, rng.randint(1, 3), c, "main") for d, v in sets.items() for p, c in enumerate(v)]
-    df = cards(spark, rows)
+def _tfidf_brute_force(rows, k=5, max_df=0.5):
     tf = {}
     for d, _, c, q, _, _ in rows:
         tf.setdefault(d, {}).setdefault(c, 0)
@@ -84,7 +81,8 @@ def test_tfidf_neighbors_equal_brute_force(spark):
     for d in tf:
         for c in tf[d]:
             dfc[c] = dfc.get(c, 0) + 1
-    w = {d: {c: q * math.log((n + 1) / (dfc[c] + 1)) for c, q in v.items() if dfc[c] / n <= 0.5} for d, v in tf.items()}
+    w = {d: {c: q * math.log((n + 1) / (dfc[c] + 1)) for c, q in v.items() if dfc[c] / n <= max_df}
+         for d, v in tf.items()}
     norm = {d: math.sqrt(sum(x * x for x in v.values())) for d, v in w.items()}
     want = {}
     for d in w:
@@ -95,14 +93,30 @@ def test_tfidf_neighbors_equal_brute_force(spark):
             if e == d or norm[e] == 0:
                 continue
             dot = sum(w[d][c] * w[e].get(c, 0.0) for c in w[d])
-            if dot > 0:
-                scores.append((-dot / (norm[d] * norm[e]), e))
-        for rank, (neg, e) in enumerate(sorted(scores)[:5], 1):
+            if dot > 1e-12:
+                scores.append((round(-dot / (norm[d] * norm[e]), 12), e))
+        for rank, (neg, e) in enumerate(sorted(scores)[:k], 1):
             want[(d, rank)] = (e, -neg)
-    got = {(r["deck_id"], r["rank"]): (r["neighbor_id"], r["cosine"]) for r in s.tfidf_neighbors(df).collect()}
+    return want
+
+
+@pytest.mark.parametrize("seed_df,direct_pairs", [(0, 0), (2, 0), (4, 0), (200, 0), (200, 10**9)])
+def test_tfidf_neighbors_equal_brute_force(spark, seed_df, direct_pairs):
+    rng = random.Random(11)
+    pool = [f"k{i}" for i in range(40)]
+    sets = {d: rng.sample(pool, rng.randint(3, 12)) for d in range(1, 31)}
+    sets[31] = list(sets[5])  # an exact copy, so cosines tie
+    sets[32] = sets[5][:-1]
+    rows = [(d, p, c, rng.randint(1, 3), c, "main") for d, v in sets.items() for p, c in enumerate(v)]
+    rows += [(33, 0, "k1", 0, "k1", "main"), (33, 1, "k2", 2, "k2", "main"),
+             (34, 0, "k3", -2, "k3", "main"), (34, 1, "k4", 1, "k4", "main")]
+    want = _tfidf_brute_force(rows)
+    got = {(r["deck_id"], r["rank"]): (r["neighbor_id"], r["cosine"])
+           for r in s.tfidf_neighbors(cards(spark, rows), seed_df=seed_df, direct_pairs=direct_pairs).collect()}
     assert set(got) == set(want)
-    for k in want:
-        assert math.isclose(got[k][1], want[k][1], rel_tol=1e-9)
+    for key in want:
+        assert got[key][0] == want[key][0] or math.isclose(got[key][1], want[key][1], rel_tol=1e-9)
+        assert math.isclose(got[key][1], want[key][1], rel_tol=1e-9)
 
 
 def test_rule_violations_and_commander_inference(spark):
