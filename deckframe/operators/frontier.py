@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckframe.config import ensure_checkpoint_dir
 from deckframe.functions.ids import numeric_sort_key, sort_ids_numerically
 from deckframe.functions.jsonx import has_key, is_object
 from deckframe.functions.ordering import with_global_position
-from deckframe.operators.extract import (SEARCH_JSON_SCHEMA, anchor_deck_ids, extract_browse_ids,
+from deckframe.operators.extract import (SEARCH_JSON_SCHEMA, anchor_deck_ids, browse_tokens,
                                          extract_public_ids)
 from deckframe.sources.responses import BULK_PAGE_SCHEMA, landed, ok_status
 
@@ -216,25 +217,65 @@ def budgeted_discovery(responses: DataFrame, max_terms: int = 3, budget: int = 1
     return ids.join(taken.select("search_term"), "search_term", "left_semi").select("deck_id").distinct()
 
 
+def search_page_facts(responses: DataFrame, source: str, first: int = 20,
+                      min_length: int = 6) -> DataFrame:
+    """One compact row per landed JSON search page or browse page of ``source``.
+
+    Columns ``seq, kind, search_term, search_pos, page, fetched_at, failed,
+    empty, public_ids, browse_ids``.  Bodies are reduced to these facts in the
+    scanning task, and copies of one ``seq`` are dropped after that, so only
+    small rows cross the shuffle.  Every branch of a plan that reads these
+    facts shares the one scan through the reused exchange.
+
+    ``failed`` is a status other than 200 or a body that is not a JSON object;
+    ``empty`` also covers an empty ``data`` array (visibility not applied);
+    ``public_ids`` are the non-empty ``publicId`` values of public entries, in
+    page order, and ``browse_ids`` the first ``first`` deck-link tokens of at
+    least ``min_length`` characters of an OK browse page.
+    """
+    rows = responses.filter(F.col("kind").isin("search_json", "browse_html") & (F.col("source_name") == source))
+    body = F.col("body")
+    is_json = F.col("kind") == "search_json"
+    data = F.when(is_json & ok_status(), F.from_json(body, SEARCH_JSON_SCHEMA)["data"])
+    n = F.when(is_object(body), F.coalesce(F.size(data), F.lit(0)))
+    public = F.transform(F.filter(data, lambda d: (d["publicId"] != "") & (d["visibility"] == "public")),
+                         lambda d: d["publicId"])
+    browse = F.when(~is_json & ok_status(),
+                    F.filter(browse_tokens(body, first), lambda t: F.length(t) >= min_length))
+    facts = rows.select(
+        "seq", "kind", "search_term", "search_pos", "page", "fetched_at",
+        F.when(is_json, ~ok_status() | ~is_object(body)).alias("failed"),
+        F.when(is_json, ~ok_status() | F.coalesce(n == 0, F.lit(True)) | (n < 0)).alias("empty"),
+        F.when(is_json, F.coalesce(public, F.array().cast("array<string>"))).alias("public_ids"),
+        F.coalesce(browse, F.array().cast("array<string>")).alias("browse_ids"))
+    return facts.dropDuplicates(["seq"])
+
+
 def moxfield_discovery(responses: DataFrame, max_terms: int = 3, budget: int = 100,
                        source: str = "moxfield") -> DataFrame:
     """Deduplicated public ids per discovery run with the first search position that found each.
 
     API pages are used up to the first failed or empty page; a term whose API
-    failed and gave no ids falls back to its browse pages.
+    failed and gave no ids falls back to its browse pages.  The compact page
+    facts are checkpointed once, so the landing table is scanned once however
+    many branches read them (column pruning would otherwise give each branch
+    its own scan).
     """
-    outcomes = page_outcomes(responses, source, ("search_json",))
+    ensure_checkpoint_dir(responses.sparkSession)
+    facts = search_page_facts(responses, source).checkpoint(eager=True)
+    api = facts.filter(F.col("kind") == "search_json")
+    latest = api.groupBy("search_term", "page").agg(
+        F.max_by(F.struct("seq", "search_pos", "empty"), F.struct("fetched_at", "seq")).alias("_l"))
+    outcomes = latest.select(F.lit(source).alias("source_name"), "search_term", "page", "_l.seq",
+                             "_l.search_pos", "_l.empty")
     kept = take_pages_until_empty(outcomes)
-    api_ids = (extract_public_ids(responses, source).join(kept.select("seq"), "seq", "left_semi")
-               .select("search_term", "deck_id"))
-    api_rows = _search_rows(responses, ["search_json"], source).select(
-        "search_term", "search_pos", (~ok_status() | ~is_object(F.col("body"))).alias("failed"))
-    browse_rows = _search_rows(responses, ["browse_html"], source).select(
-        "search_term", "search_pos", F.lit(None).cast("boolean").alias("failed"))
-    terms = api_rows.unionByName(browse_rows).groupBy("search_term").agg(
+    api_ids = (api.join(kept.select("seq"), "seq", "left_semi")
+               .select("search_term", F.explode("public_ids").alias("deck_id")))
+    terms = facts.groupBy("search_term").agg(
         F.min("search_pos").alias("search_pos"),
         F.coalesce(F.max("failed"), F.lit(True)).alias("api_failed"))
-    browse = extract_browse_ids(responses).select("search_term", "deck_id")
+    browse = (facts.filter(F.col("kind") == "browse_html")
+              .select("search_term", F.explode("browse_ids").alias("deck_id")))
     api_raw = api_ids.groupBy("search_term").agg(F.count(F.lit(1)).alias("api_raw"))
     fallback = (terms.join(api_raw, "search_term", "left")
                 .filter(F.col("api_failed") & F.col("api_raw").isNull()).select("search_term"))
