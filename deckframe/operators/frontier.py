@@ -9,8 +9,7 @@ from deckframe.config import ensure_checkpoint_dir
 from deckframe.functions.ids import numeric_sort_key, sort_ids_numerically
 from deckframe.functions.jsonx import has_key, is_object
 from deckframe.functions.ordering import with_global_position
-from deckframe.operators.extract import (SEARCH_JSON_SCHEMA, anchor_deck_ids, browse_tokens,
-                                         extract_public_ids)
+from deckframe.operators.extract import SEARCH_JSON_SCHEMA, anchor_deck_ids, browse_tokens
 from deckframe.sources.responses import BULK_PAGE_SCHEMA, landed, ok_status
 
 
@@ -206,9 +205,13 @@ def _term_budget(term_counts: DataFrame, max_terms: int, budget: int) -> DataFra
 def budgeted_discovery(responses: DataFrame, max_terms: int = 3, budget: int = 100,
                        source: str = "moxfield") -> DataFrame:
     """Distinct public ids of the first search terms, stopping once ``budget`` raw ids are seen."""
-    outcomes = page_outcomes(responses, source, ("search_json",))
+    ensure_checkpoint_dir(responses.sparkSession)
+    api = (search_page_facts(responses, source).filter(F.col("kind") == "search_json")
+           .checkpoint(eager=True))
+    outcomes = _api_page_outcomes(api, source)
     kept = take_pages_until_empty(outcomes)
-    ids = extract_public_ids(responses, source).join(kept.select("seq"), "seq", "left_semi")
+    ids = (api.join(kept.select("seq"), "seq", "left_semi")
+           .select("search_term", F.explode("public_ids").alias("deck_id")))
     terms = outcomes.groupBy("search_term").agg(F.min("search_pos").alias("search_pos"))
     raw = ids.groupBy("search_term").agg(F.count(F.lit(1)).alias("raw"))
     counts = terms.join(raw, "search_term", "left").select("search_term", "search_pos",
@@ -217,6 +220,14 @@ def budgeted_discovery(responses: DataFrame, max_terms: int = 3, budget: int = 1
     return ids.join(taken.select("search_term"), "search_term", "left_semi").select("deck_id").distinct()
 
 
+def _api_page_outcomes(api: DataFrame, source: str) -> DataFrame:
+    """The latest landing of each JSON search page (by ``fetched_at``, then ``seq``) with its flag."""
+    latest = api.groupBy("search_term", "page").agg(
+        F.max_by(F.struct("seq", "search_pos", "empty"), F.struct("fetched_at", "seq")).alias("_l"))
+    return latest.select(F.lit(source).alias("source_name"), "search_term", "page", "_l.seq",
+                         "_l.search_pos", "_l.empty")
+
+
 def search_page_facts(responses: DataFrame, source: str, first: int = 20,
                       min_length: int = 6) -> DataFrame:
     """One compact row per landed JSON search page or browse page of ``source``.
@@ -264,11 +275,7 @@ def moxfield_discovery(responses: DataFrame, max_terms: int = 3, budget: int = 1
     ensure_checkpoint_dir(responses.sparkSession)
     facts = search_page_facts(responses, source).checkpoint(eager=True)
     api = facts.filter(F.col("kind") == "search_json")
-    latest = api.groupBy("search_term", "page").agg(
-        F.max_by(F.struct("seq", "search_pos", "empty"), F.struct("fetched_at", "seq")).alias("_l"))
-    outcomes = latest.select(F.lit(source).alias("source_name"), "search_term", "page", "_l.seq",
-                             "_l.search_pos", "_l.empty")
-    kept = take_pages_until_empty(outcomes)
+    kept = take_pages_until_empty(_api_page_outcomes(api, source))
     api_ids = (api.join(kept.select("seq"), "seq", "left_semi")
                .select("search_term", F.explode("public_ids").alias("deck_id")))
     terms = facts.groupBy("search_term").agg(
