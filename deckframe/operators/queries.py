@@ -202,3 +202,51 @@ def job_history(logs: DataFrame, limit: int = 10) -> DataFrame:
     return _rank(top, order).select(
         "rank", "source_name", "operation", "status", "decks_processed", "cards_processed",
         "errors_count", "duration_seconds", "message", "created_at")
+
+
+def commander_pairings(deck_commanders: DataFrame) -> DataFrame:
+    """Two-commander (partner) decks per commander pair, with each pair's share of such decks.
+
+    A deck counts when it has exactly two distinct commander oracle ids; it
+    gives one pair ``(oracle_a < oracle_b)``, so no pairs are generated within
+    a deck.  Names are the smallest stored name of each oracle id.  Counting
+    is a two-phase aggregate, so a popular pair is pre-summed in every task.
+    """
+    cmd = deck_commanders.filter(F.col("oracle_id").isNotNull()).select("deck_id", "oracle_id").distinct()
+    pairs = (cmd.groupBy("deck_id")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("oracle_id").alias("oracle_a"),
+                  F.max("oracle_id").alias("oracle_b"))
+             .filter(F.col("_n") == 2))
+    counts = pairs.groupBy("oracle_a", "oracle_b").agg(F.count(F.lit(1)).alias("decks"))
+    total = pairs.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    names = (deck_commanders.filter(F.col("oracle_id").isNotNull())
+             .groupBy("oracle_id").agg(F.min("name").alias("name")))
+    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+            .join(names.select(F.col("oracle_id").alias("oracle_a"), F.col("name").alias("name_a")),
+                  "oracle_a", "left")
+            .join(names.select(F.col("oracle_id").alias("oracle_b"), F.col("name").alias("name_b")),
+                  "oracle_b", "left")
+            .select("oracle_a", "name_a", "oracle_b", "name_b", F.col("decks").cast("bigint").alias("decks"),
+                    (F.col("decks") / F.col("_total")).cast("double").alias("share")))
+
+
+def author_activity(decks: DataFrame, deck_commanders: DataFrame) -> DataFrame:
+    """Decks first stored and distinct commanders they lead, per author and UTC month.
+
+    Meant for spotting bulk uploaders before results are published.  The
+    month is that of ``created_at``; a null author is its own group.  Distinct
+    commanders go through a ``(author, month, oracle_id)`` pre-aggregate, so
+    one author holding a large share of the decks is still split by commander
+    across tasks.
+    """
+    month = F.trunc(F.to_date("created_at"), "month").alias("month")
+    headers = decks.filter(F.col("created_at").isNotNull()).select(F.col("id").alias("deck_id"), "author", month)
+    counts = headers.groupBy("author", "month").agg(F.count(F.lit(1)).alias("decks"))
+    cmd = deck_commanders.filter(F.col("oracle_id").isNotNull()).select("deck_id", "oracle_id")
+    led = (headers.join(cmd, "deck_id").select("author", "month", "oracle_id").distinct()
+           .groupBy("author", "month").agg(F.count(F.lit(1)).alias("commanders")))
+    c, l_ = counts.alias("c"), led.alias("l")
+    same = F.col("c.author").eqNullSafe(F.col("l.author")) & (F.col("c.month") == F.col("l.month"))
+    return (c.join(l_, same, "left")
+            .select("c.author", "c.month", F.col("c.decks").cast("bigint").alias("decks"),
+                    F.coalesce(F.col("l.commanders"), F.lit(0)).cast("bigint").alias("commanders")))
