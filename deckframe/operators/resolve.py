@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckframe.config import ensure_checkpoint_dir
 from deckframe.functions.text import name_key
 from deckframe.sources.catalog import read_card_catalog
 
@@ -92,8 +93,15 @@ def pending_cards(deck_cards: DataFrame, limit: int | None = None) -> DataFrame:
 
 def pending_resolutions(deck_cards: DataFrame, aliases: DataFrame,
                         overrides: DataFrame | None = None) -> DataFrame:
-    """One row per distinct pending ``(deck_id, name)`` with its resolution."""
-    pairs = deck_cards.filter(F.col("oracle_id").isNull()).select("deck_id", "name").distinct()
+    """One row per distinct pending ``(deck_id, name)`` with its resolution.
+
+    The pending pairs are a small part of the card rows but feed several
+    branches (name resolution, the join back, the write-back), so they are
+    checkpointed once instead of each branch scanning the card table.
+    """
+    ensure_checkpoint_dir(deck_cards.sparkSession)
+    pairs = (deck_cards.filter(F.col("oracle_id").isNull()).select("deck_id", "name").distinct()
+             .checkpoint(eager=True))
     resolved = resolve_names(pairs.select("name"), aliases, overrides)
     return pairs.join(resolved.select("name", "oracle_id", "match_kind"), "name").select(
         "deck_id", "name", "oracle_id", "match_kind")
