@@ -32,6 +32,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# Partition sizing for a large cluster (hundreds of executors, tables of many terabytes).  Scan
+# splits and post-shuffle partitions aim at about 256 MB, which fits in a task's share of a
+# typical executor with room for sorts and hash tables; the shuffle starts wide and adaptive
+# execution coalesces it to the advisory size, so small stages do not pay for the width.
+# Skewed join partitions over 1 GB (and 5x the median) are split.  Local tests override the
+# shuffle width with a few partitions.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "deckframe",
                   extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
