@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckframe.functions.jsonx import is_nonempty_object, is_object
-from deckframe.operators.extract import extract_embedded_decks
-from deckframe.sources.responses import classify_responses
+from deckframe.functions.jsonx import has_key, is_nonempty_object, is_object
+from deckframe.operators.extract import embedded_deck
+from deckframe.sources.responses import ok_status
 
 ARCHIDEKT_URL = "https://decks-a.example/decks/{id}/"
 MOXFIELD_URL = "https://www.decks-b.example/decks/{id}"
@@ -235,15 +235,24 @@ def moxfield_payloads(responses: DataFrame, require_nonempty: bool = False) -> D
     """Usable second-site payloads: API bodies and embedded page states.
 
     Columns ``seq, deck_id, deck_json, fetched_at, origin`` (``api`` or ``html``).
+    An API body counts when the request succeeded (no transport error, status
+    200, a JSON object without an ``error`` key); a page counts when its
+    status is 200 and it embeds a deck state.  Both kinds come from one scan,
+    and copies of a landing are dropped after the payload is extracted.
     """
-    api = classify_responses(responses, ("deck_json",), "moxfield").filter("success")
+    rows = responses.filter((F.col("source_name") == "moxfield")
+                            & F.col("kind").isin("deck_json", "deck_html"))
+    body = F.col("body")
+    api_ok = (F.col("transport_error").isNull() & ok_status() & is_object(body)
+              & ~has_key(body, "error"))
     if require_nonempty:
-        api = api.filter(is_nonempty_object(F.col("body")))
-    api = api.select("seq", "deck_id", F.col("body").alias("deck_json"), "fetched_at",
-                     F.lit("api").alias("origin"))
-    html = (extract_embedded_decks(responses, "moxfield").filter("found")
-            .select("seq", "deck_id", "deck_json", "fetched_at", F.lit("html").alias("origin")))
-    return api.unionByName(html)
+        api_ok = api_ok & is_nonempty_object(body)
+    is_api = F.col("kind") == "deck_json"
+    doc = F.when(is_api, F.when(api_ok, body)).otherwise(F.when(ok_status(), embedded_deck(body)))
+    return (rows.select("seq", "deck_id", doc.alias("deck_json"), "fetched_at",
+                        F.when(is_api, F.lit("api")).otherwise(F.lit("html")).alias("origin"))
+            .filter(F.col("deck_json").isNotNull())
+            .dropDuplicates(["seq"]))
 
 
 def prefer_api_results(payloads: DataFrame) -> DataFrame:
