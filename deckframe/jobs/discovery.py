@@ -86,11 +86,13 @@ def consolidate_discovery(spark: SparkSession, tables_dir: str, out_dir: str | N
     summary = fr.consolidation_summary(records)
     ids = sinks.write_id_manifest(fr.consolidate_ids(records), summary, f"{out}/manifest", False, created_at)
     skipped.write.mode("overwrite").json(f"{out}/skipped_files")
-    totals = (spark.read.json(f"{out}/manifest/summary", schema=sinks.SUMMARY_SCHEMA)
-              .filter(F.col("level") == "total")
-              .select(F.col("deck_count").alias("unique_ids"), "files_read", "commanders_processed"))
-    return (ids.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-            .select("pos", "deck_id", "unique_ids", "files_read", "commanders_processed"))
+    # the written summary holds exactly one total row; its three counts become constants
+    total = (spark.read.json(f"{out}/manifest/summary", schema=sinks.SUMMARY_SCHEMA)
+             .filter(F.col("level") == "total").first())
+    return ids.select("pos", "deck_id",
+                      F.lit(total["deck_count"]).cast("bigint").alias("unique_ids"),
+                      F.lit(total["files_read"]).cast("bigint").alias("files_read"),
+                      F.lit(total["commanders_processed"]).cast("bigint").alias("commanders_processed"))
 
 
 def _manifest(t) -> DataFrame:

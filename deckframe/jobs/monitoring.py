@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckframe.config import DEFAULT_AS_OF, ensure_checkpoint_dir
+from deckframe.config import DEFAULT_AS_OF
 from deckframe.functions.rows import side_by_side
 from deckframe.operators import monitor as m
 from deckframe.operators.queries import corpus_stats
@@ -84,10 +84,12 @@ def monitoring_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
                         days: int = 7) -> DataFrame:
     """One status row: corpus statistics, activity, resolver health, checks and alerts."""
     t = open_tables(spark, tables_dir)
-    ensure_checkpoint_dir(spark)
-    # one row, read by three branches that prune it differently; checkpointed so the
-    # card table is scanned once instead of once per branch
-    stats = _stats(t).checkpoint(eager=True)
+    # one aggregate row, read by three branches that prune it differently; computed once and
+    # kept as a literal row, so the card table is scanned once instead of once per branch
+    computed = _stats(t)
+    row = computed.first()
+    stats = spark.range(1).select(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name)
+                                    for f in computed.schema.fields])
     activity = m.recent_activity(t.decks, as_of).select("decks_last_24h")
     health = m.normalization_health(stats).select("healthy")
     rollup = m.health_rollup(t.check_runs)
