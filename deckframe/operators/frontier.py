@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deckframe.config import ensure_checkpoint_dir
 from deckframe.functions.ids import numeric_sort_key, sort_ids_numerically
 from deckframe.functions.jsonx import has_key, is_object
+from deckframe.functions.once import evaluated_once
 from deckframe.functions.ordering import with_global_position
 from deckframe.operators.extract import SEARCH_JSON_SCHEMA, anchor_deck_ids, browse_tokens
 from deckframe.sources.responses import BULK_PAGE_SCHEMA, landed, ok_status
@@ -32,10 +33,11 @@ def page_outcomes(responses: DataFrame, source: str | None = None,
     per-page choice, so page bodies never cross a shuffle; repeated landings
     of one ``seq`` fold into the same choice.
     """
-    rows = _search_rows(responses, list(kinds), source)
     html = F.col("kind") == "search_html"
     data = F.from_json("body", SEARCH_JSON_SCHEMA)["data"]
-    ids = F.when(html, anchor_deck_ids(F.col("body")))
+    rows = evaluated_once(_search_rows(responses, list(kinds), source), "_ids",
+                          F.when(html, anchor_deck_ids(F.col("body"))))
+    ids = F.col("_ids")
     n = F.when(html, F.size(ids)).otherwise(F.when(is_object(F.col("body")), F.coalesce(F.size(data), F.lit(0))))
     empty = ~ok_status() | F.coalesce(n == 0, F.lit(True)) | (n < 0)
     slim = rows.select("source_name", "search_term", "search_pos", "page", "seq", "fetched_at", "kind",

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckframe.functions.jsonx import has_key, is_nonempty_object, is_object
+from deckframe.functions.once import evaluated_once
 from deckframe.operators.extract import embedded_deck
 from deckframe.sources.responses import ok_status
 
@@ -46,17 +47,6 @@ CANONICAL_COLUMNS = ["source_name", "seq", "idx", "source_deck_id", "title", "au
                      "format", "cards", "commander_count", "extra", "reject_reason", "fetched_at"]
 
 
-def parsed_once(docs: DataFrame, name: str, parse: Column) -> DataFrame:
-    """``docs`` with ``name`` set to ``parse``, evaluated once per row.
-
-    The value comes out of a one-element ``explode``.  A filter on a column
-    derived from it (``reject_reason IS NULL``, say) can then only be pushed
-    down to just above the explode; pushed through a plain projection, the
-    optimizer would copy the whole JSON parse into the filter, once per use.
-    """
-    return docs.select("*", F.explode(F.array(parse)).alias(name))
-
-
 def _url(template: str, deck_id: Column) -> Column:
     return F.replace(F.lit(template), F.lit("{id}"), deck_id)
 
@@ -75,7 +65,7 @@ def parse_archidekt(docs: DataFrame, url_template: str = ARCHIDEKT_URL,
     columns carried through unchanged.
     """
     d = F.col("_d")
-    parsed = parsed_once(docs, "_d", F.when(is_object(F.col("deck_json")),
+    parsed = evaluated_once(docs, "_d", F.when(is_object(F.col("deck_json")),
                                             F.from_json("deck_json", ARCHIDEKT_SCHEMA, _JSON_OPTS)))
     reason = (F.when(d.isNull() | d["_corrupt_record"].isNotNull(), F.lit("malformed"))
               .when(d["id"].isNull(), F.lit("missing_id")))
@@ -126,7 +116,7 @@ def parse_moxfield(docs: DataFrame, url_template: str = MOXFIELD_URL) -> DataFra
     ``source_deck_id`` is the requested id.
     """
     d = F.col("_d")
-    parsed = parsed_once(docs, "_d", F.when(is_object(F.col("deck_json")),
+    parsed = evaluated_once(docs, "_d", F.when(is_object(F.col("deck_json")),
                                             F.from_json("deck_json", MOXFIELD_SCHEMA, _JSON_OPTS)))
     reason = F.when(d.isNull() | d["_corrupt_record"].isNotNull()
                     | ~is_nonempty_object(F.col("deck_json")), F.lit("malformed"))
@@ -209,7 +199,7 @@ def parse_generic(docs: DataFrame, url_template: str | None = None) -> DataFrame
     requested ``deck_id``, else the document's ``id``.
     """
     m = F.col("_m")
-    parsed = parsed_once(docs, "_m", F.when(is_object(F.col("deck_json")),
+    parsed = evaluated_once(docs, "_m", F.when(is_object(F.col("deck_json")),
                                             F.from_json("deck_json", "map<string,variant>")))
 
     def field(key: str) -> Column:
