@@ -39,15 +39,18 @@ def bulk_page_usable(body: Column) -> Column:
     return is_object(body) & ~has_key(body, "error")
 
 
-def read_bulk_pages(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_bulk_pages(responses: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split usable bulk pages into one raw deck document per ``results`` element.
 
     Each element keeps its own JSON text, so a bad deck is rejected alone and
     never loses its page.  Returns ``(decks, unused_pages)``; ``decks`` has
     ``seq, idx, deck_json, fetched_at, source_name`` and ``unused_pages`` has ``seq, reason``.
+    With ``dedupe=False`` copies of a landing are kept, so whole pages never
+    cross a shuffle; the caller drops them from its smaller output by
+    ``(seq, idx)``, as the first-site parse does.
     """
     pages = landed(responses, ["bulk_page"], columns=[
-        "seq", "source_name", "http_status", "transport_error", "body", "fetched_at"])
+        "seq", "source_name", "http_status", "transport_error", "body", "fetched_at"], dedupe=dedupe)
     parsed = pages.withColumn(
         "_results",
         F.when(bulk_page_usable(F.col("body")),

@@ -164,3 +164,13 @@ def test_generic_fallbacks_and_extra(spark):
     assert (c["title"], c["author"], c["format"], c["cards"], c["extra"], c["reject_reason"]) == (
         "", "", "Commander", [], "{}", None)
     assert (4, 0) not in rows  # a body that is not an object is a failed response, not a document
+
+
+def test_bulk_page_landed_twice_gives_each_version_once(spark):
+    from deckframe.plans.ingest import archidekt_versions
+    page = {"results": [archidekt_deck(1, [card("A")]), archidekt_deck(2, [card("B")]), "not a deck"]}
+    r = responses(spark, [response(1, "bulk_page", page), response(1, "bulk_page", page),
+                          response(2, "bulk_page", {"results": [archidekt_deck(1, [card("C")])]})])
+    got = sorted((row["seq"], row["idx"], row["source_deck_id"], row["reject_reason"])
+                 for row in archidekt_versions(r).collect())
+    assert got == [(1, 0, "1", None), (1, 1, "2", None), (1, 2, None, "malformed"), (2, 0, "1", None)]
