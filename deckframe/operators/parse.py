@@ -232,14 +232,17 @@ def parse_generic(docs: DataFrame, url_template: str | None = None) -> DataFrame
     )
 
 
-def moxfield_payloads(responses: DataFrame, require_nonempty: bool = False) -> DataFrame:
+def moxfield_payloads(responses: DataFrame, require_nonempty: bool = False,
+                      dedupe: bool = True) -> DataFrame:
     """Usable second-site payloads: API bodies and embedded page states.
 
     Columns ``seq, deck_id, deck_json, fetched_at, origin`` (``api`` or ``html``).
     An API body counts when the request succeeded (no transport error, status
     200, a JSON object without an ``error`` key); a page counts when its
     status is 200 and it embeds a deck state.  Both kinds come from one scan,
-    and copies of a landing are dropped after the payload is extracted.
+    and copies of a landing are dropped after the payload is extracted; with
+    ``dedupe=False`` they are kept for the caller to drop from its parsed,
+    smaller rows, so payload bodies never cross a shuffle for it.
     """
     rows = responses.filter((F.col("source_name") == "moxfield")
                             & F.col("kind").isin("deck_json", "deck_html"))
@@ -250,10 +253,10 @@ def moxfield_payloads(responses: DataFrame, require_nonempty: bool = False) -> D
         api_ok = api_ok & is_nonempty_object(body)
     is_api = F.col("kind") == "deck_json"
     doc = F.when(is_api, F.when(api_ok, body)).otherwise(F.when(ok_status(), embedded_deck(body)))
-    return (rows.select("seq", "deck_id", doc.alias("deck_json"), "fetched_at",
-                        F.when(is_api, F.lit("api")).otherwise(F.lit("html")).alias("origin"))
-            .filter(F.col("deck_json").isNotNull())
-            .dropDuplicates(["seq"]))
+    out = (rows.select("seq", "deck_id", doc.alias("deck_json"), "fetched_at",
+                       F.when(is_api, F.lit("api")).otherwise(F.lit("html")).alias("origin"))
+           .filter(F.col("deck_json").isNotNull()))
+    return out.dropDuplicates(["seq"]) if dedupe else out
 
 
 def prefer_api_results(payloads: DataFrame) -> DataFrame:

@@ -174,3 +174,13 @@ def test_bulk_page_landed_twice_gives_each_version_once(spark):
     got = sorted((row["seq"], row["idx"], row["source_deck_id"], row["reject_reason"])
                  for row in archidekt_versions(r).collect())
     assert got == [(1, 0, "1", None), (1, 1, "2", None), (1, 2, None, "malformed"), (2, 0, "1", None)]
+
+
+def test_api_body_landed_twice_gives_one_version(spark):
+    from deckframe.plans.ingest import moxfield_versions
+    body = moxfield_deck([("Zed", 2)], ["Cmd"])
+    r = responses(spark, [response(7, "deck_json", body, source="moxfield", deck_id="m1"),
+                          response(7, "deck_json", body, source="moxfield", deck_id="m1"),
+                          response(8, "deck_html", "<html></html>", source="moxfield", deck_id="m1")])
+    got = [(row["seq"], row["source_deck_id"], row["commander_count"]) for row in moxfield_versions(r).collect()]
+    assert got == [(7, "m1", 1)]
