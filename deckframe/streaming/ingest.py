@@ -8,6 +8,7 @@ resolver misses are never counted twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +76,13 @@ def stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_at) ->
             return
         batch_dir = f"{out_dir}/batches/{batch_id}"
         state = latest_state(spark, tables_dir, out_dir)
-        apply_batch(spark, state, t.card_catalog, batch, run_at, batch_dir)
+        # the batch feeds both parsers and the run counts; keep it for this handler only
+        # (lost blocks are recomputed from the batch's source files)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            apply_batch(spark, state, t.card_catalog, batch, run_at, batch_dir)
+        finally:
+            batch.unpersist()
         spark.createDataFrame([(batch_id, batch_dir)], "batch_id BIGINT, state STRING") \
             .write.mode("append").parquet(f"{out_dir}/commits")
 
