@@ -187,6 +187,46 @@ def commander_staples(commanders: DataFrame, deck_cards: DataFrame, k: int = 10,
                     (F.col("decks") / F.col("cmd_decks")).alias("share")))
 
 
+def commander_card_lift(commanders: DataFrame, deck_cards: DataFrame, k: int = 10, min_decks: int = 5,
+                        min_pair_decks: int = 3) -> DataFrame:
+    """Per commander, the cards whose play rate in its decks most exceeds their overall rate.
+
+    The population is the decks with at least one resolved main-zone card.
+    ``share`` is the card's rate among the commander's decks, ``overall`` its
+    rate among all decks and ``lift`` their ratio, so generic staples that
+    every deck plays score near 1.  Commanders need ``min_decks`` decks and a
+    pair ``min_pair_decks`` decks; the commander's own card is left out.  Ties
+    in lift go to more decks, then the smaller card id.  The deck total is a
+    one-row aggregate; per-card and per-commander counts are two-phase
+    aggregates, and the per-commander top k is a window with a group limit.
+    """
+    cards = (deck_cards.filter((F.col("zone") == "main") & F.col("oracle_id").isNotNull())
+             .select("deck_id", F.col("oracle_id").alias("card_id")).distinct())
+    population = cards.select("deck_id").distinct()
+    total = population.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
+    card_decks = cards.groupBy("card_id").agg(F.count(F.lit(1)).alias("card_decks"))
+    cmd = (commanders.filter(F.col("oracle_id").isNotNull())
+           .select("deck_id", F.col("oracle_id").alias("commander_id")).distinct()
+           .join(population, "deck_id", "left_semi"))
+    sizes = (cmd.groupBy("commander_id").agg(F.count(F.lit(1)).alias("cmd_decks"))
+             .filter(F.col("cmd_decks") >= min_decks))
+    pairs = (cmd.join(sizes.select("commander_id"), "commander_id", "left_semi")
+             .join(cards, "deck_id").filter(F.col("card_id") != F.col("commander_id")))
+    counts = (pairs.groupBy("commander_id", "card_id").agg(F.count(F.lit(1)).alias("decks"))
+              .filter(F.col("decks") >= min_pair_decks))
+    share = F.col("decks").cast("double") / F.col("cmd_decks")
+    overall = F.col("card_decks").cast("double") / F.col("n")
+    scored = (counts.join(sizes, "commander_id").join(card_decks, "card_id")
+              .withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+              .select("commander_id", "card_id", "decks", share.alias("share"), overall.alias("overall"))
+              .withColumn("lift", F.col("share") / F.col("overall")))
+    w = Window.partitionBy("commander_id").orderBy(F.col("lift").desc(), F.col("decks").desc(),
+                                                   F.col("card_id").asc())
+    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("commander_id", F.col("rank").cast("int").alias("rank"), "card_id",
+                    F.col("decks").cast("bigint").alias("decks"), "share", "overall", "lift"))
+
+
 def export_view(decks: DataFrame, sources: DataFrame, fmt: str = "Commander") -> DataFrame:
     """Decks of one format with their source name, newest first, without cards."""
     src = sources.select(F.col("id").alias("source_id"), F.col("name").alias("source"))

@@ -32,3 +32,25 @@ def test_author_activity_groups_null_authors_and_months(spark):
            for r in q.author_activity(decks, cmds).collect()}
     assert got == {("ann", "2024-01-01"): (2, 2), ("ann", "2024-02-01"): (1, 1),
                    (None, "2024-02-01"): (2, 1), ("bob", "2024-01-01"): (1, 0)}
+
+
+CARD_SCHEMA = "deck_id bigint, pos int, name string, qty int, oracle_id string, zone string"
+
+
+def test_commander_card_lift_discounts_staples(spark):
+    # made-up decks: commander k leads decks 1-4; decks 5-8 have no commander row
+    cmds = spark.createDataFrame([(d, "k", "K") for d in range(1, 5)], CMD_SCHEMA)
+    rows = []
+    for d in range(1, 9):
+        rows.append((d, 0, "Staple", 1, "staple", "main"))          # in every deck: lift 1
+        if d <= 4:
+            rows.append((d, 1, "Signature", 1, "sig", "main"))     # only with k: lift 2
+            rows.append((d, 2, "K", 1, "k", "main"))               # the commander itself
+        if d in (1, 2, 5, 6):
+            rows.append((d, 3, "Half", 1, "half", "main"))         # half everywhere: lift 1
+        if d == 1:
+            rows.append((d, 4, "Sideboard", 1, "side", "side"))    # not main zone
+    got = [(r["rank"], r["card_id"], r["decks"], r["lift"])
+           for r in q.commander_card_lift(cmds, spark.createDataFrame(rows, CARD_SCHEMA), k=5, min_decks=4,
+                                          min_pair_decks=2).orderBy("rank").collect()]
+    assert got == [(1, "sig", 4, 2.0), (2, "staple", 4, 1.0), (3, "half", 2, 1.0)]
