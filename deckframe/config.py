@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 UTC = _dt.timezone.utc
 
-# Default reference time for time-relative reports and merges: the end of the
+# Default as-of time for time-relative reports and merges: the end of the
 # collection window of the stored tables.
 DEFAULT_AS_OF = _dt.datetime(2024, 7, 1, tzinfo=UTC)
 DEFAULT_RUN_AT = DEFAULT_AS_OF

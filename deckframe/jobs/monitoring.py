@@ -45,7 +45,7 @@ def recent_activity(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
 
 def normalization_health(spark: SparkSession, tables_dir: str, min_rate: float = 85.0,
                          max_unmapped: int = 1000) -> DataFrame:
-    """Resolver health verdict."""
+    """Resolver health status."""
     return m.normalization_health(_stats(open_tables(spark, tables_dir)), min_rate, max_unmapped)
 
 

@@ -12,6 +12,7 @@ DECK_SCHEMA = "id bigint, author string, created_at timestamp"
 
 
 def test_commander_pairings_count_two_commander_decks_only(spark):
+    # made-up commander rows
     rows = [(1, "a", "Alpha"), (1, "b", "Beta"), (1, "b", "Beta"),   # repeated row of one deck
             (2, "b", "beta"), (2, "a", "Alpha"),                    # same pair, other order and name case
             (3, "a", "Alpha"), (3, "b", "Beta"), (3, "c", "Gamma"),  # three commanders: not a pair
@@ -23,6 +24,7 @@ def test_commander_pairings_count_two_commander_decks_only(spark):
 
 
 def test_author_activity_groups_null_authors_and_months(spark):
+    # made-up authors and decks
     jan, feb = dt.datetime(2024, 1, 31, 23, 59, tzinfo=UTC), dt.datetime(2024, 2, 1, 0, 0, tzinfo=UTC)
     decks = spark.createDataFrame([(1, "ann", jan), (2, "ann", jan), (3, "ann", feb), (4, None, feb),
                                    (5, None, feb), (6, "bob", None), (7, "bob", jan)], DECK_SCHEMA)
