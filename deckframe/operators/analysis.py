@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckframe.config import ensure_checkpoint_dir
 from deckframe.functions.skew import salted_join
 from deckframe.functions.text import name_key
 
@@ -161,7 +162,9 @@ def apply_takedowns(decks: DataFrame, deck_cards: DataFrame, commanders: DataFra
                .select("kind", "value", norm(F.col("value")).alias("_a")).filter(F.col("_a") != ""))
     by_author = (decks.select("id", norm(F.col("author")).alias("_a")).filter(F.col("_a") != "")
                  .join(authors, "_a").select("kind", "value", "id"))
-    hits = by_deck.select("kind", "value", "id").unionByName(by_author)
+    # the matches are few (the opted-out decks) but feed four outputs; built once
+    ensure_checkpoint_dir(decks.sparkSession)
+    hits = by_deck.select("kind", "value", "id").unionByName(by_author).checkpoint(eager=True)
     removed = hits.select("id").distinct()
     kept = decks.join(removed, "id", "left_anti")
     cards = deck_cards.join(removed.select(F.col("id").alias("deck_id")), "deck_id", "left_anti")
