@@ -56,3 +56,20 @@ def test_commander_card_lift_discounts_staples(spark):
            for r in q.commander_card_lift(cmds, spark.createDataFrame(rows, CARD_SCHEMA), k=5, min_decks=4,
                                           min_pair_decks=2).orderBy("rank").collect()]
     assert got == [(1, "sig", 4, 2.0), (2, "staple", 4, 1.0), (3, "half", 2, 1.0)]
+
+
+def test_takedowns_remove_decks_authors_and_children(spark):
+    from deckframe.operators.analysis import apply_takedowns
+    # made-up decks, authors and opt-out requests
+    decks = spark.createDataFrame([(1, " Ann ", None), (2, "ann", None), (3, "bob", None), (4, None, None),
+                                   (5, "", None), (6, "carl", None)], DECK_SCHEMA)
+    cards = spark.createDataFrame([(d, 0, "X", 1, "x", "main") for d in range(1, 7)], CARD_SCHEMA)
+    cmds = spark.createDataFrame([(d, "k", "K") for d in range(1, 7)], CMD_SCHEMA)
+    requests = spark.createDataFrame([("author", "ANN"), ("deck", "6"), ("deck", "99"), ("author", "  ")],
+                                     "kind string, value string")
+    kept, kc, kcmd, per = apply_takedowns(decks, cards, cmds, requests)
+    assert sorted(r["id"] for r in kept.collect()) == [3, 4, 5]
+    assert sorted(r["deck_id"] for r in kc.collect()) == [3, 4, 5]
+    assert sorted(r["deck_id"] for r in kcmd.collect()) == [3, 4, 5]
+    assert {(r["kind"], r["value"]): r["removed_decks"] for r in per.collect()} == {
+        ("author", "ANN"): 2, ("deck", "6"): 1, ("deck", "99"): 0, ("author", "  "): 0}
