@@ -310,6 +310,7 @@ def find_constraint_violations(parsed: DataFrame) -> DataFrame:
             F.when(F.exists(cards, lambda c: c["name"].isNull()), F.lit("null_card_name")),
             F.when(F.exists(cards, lambda c: c["qty"].isNull()), F.lit("null_card_qty")))),
         commander_problems(F.col("cards")))
-    return (acc.select("source_name", "seq", "idx", "source_deck_id",
-                       F.array_sort(F.array_distinct(reasons)).alias("reasons"))
-            .filter(F.size("reasons") > 0))
+    keyed = acc.select("source_name", "seq", "idx", "source_deck_id", "cards", "format")
+    return (evaluated_once(keyed, "reasons", F.array_sort(F.array_distinct(reasons)))
+            .filter(F.size("reasons") > 0)
+            .select("source_name", "seq", "idx", "source_deck_id", "reasons"))
