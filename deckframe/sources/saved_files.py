@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckframe.functions.jsonx import is_object
+from deckframe.functions.once import evaluated_once
 from deckframe.functions.text import strip
 
 LINE_BREAK = r"\r\n|\r|\n"
@@ -82,13 +83,15 @@ def read_envelopes(saved: DataFrame, folder: str = "fetched/") -> DataFrame:
     ``path_deck_id`` is the id named by ``fetched/deck_<id>.json``; ``readable``
     is false when the content is not a JSON object.
     """
-    files = _under(saved, folder).select("path", "content", "written_at")
-    readable = is_object(F.col("content"))
-    env = F.when(readable, F.from_json("content", ENVELOPE_SCHEMA))
+    files = _under(saved, folder).select("path", "content", "written_at",
+                                         is_object(F.col("content")).alias("readable"))
+    # parsed once: later filters on these fields must not copy the parse
+    files = evaluated_once(files, "_env", F.when(F.col("readable"), F.from_json("content", ENVELOPE_SCHEMA)))
+    env = F.col("_env")
     return files.select(
         "path", "written_at",
         F.regexp_extract(F.col("path"), r"deck_(.*)\.json$", 1).alias("path_deck_id"),
-        readable.alias("readable"),
+        "readable",
         env["deck_id"].alias("deck_id"),
         env["success"].alias("success"),
         env["deck_data"].alias("deck_data"),
