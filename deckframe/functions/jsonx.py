@@ -11,8 +11,12 @@ def _c(col: Column | str) -> Column:
 
 
 def is_object(col: Column | str) -> Column:
-    """True when the text is one well-formed JSON object (false for null)."""
-    return F.coalesce(F.json_object_keys(_c(col)).isNotNull(), F.lit(False))
+    """True when the text is one well-formed JSON object (false for null).
+
+    The parser stops after the object, so the last character is checked as well.
+    """
+    ends = F.endswith(F.rtrim(_c(col), F.lit(" \t\r\n")), F.lit("}"))
+    return F.coalesce(F.json_object_keys(_c(col)).isNotNull() & ends, F.lit(False))
 
 
 def has_key(col: Column | str, key: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deckframe.config import ensure_checkpoint_dir
 from deckframe.functions.skew import salted_join
-from deckframe.functions.text import name_key
+from deckframe.functions.text import name_key, strip
 
 
 def card_identity() -> Column:
@@ -153,10 +153,10 @@ def apply_takedowns(decks: DataFrame, deck_cards: DataFrame, commanders: DataFra
     where ``per_request`` counts the decks each request removes.
     """
     def norm(c: Column) -> Column:
-        return F.lower(F.trim(c))
+        return F.lower(strip(c))
 
     by_deck = (requests.filter(F.col("kind") == "deck")
-               .select("kind", "value", F.col("value").cast("bigint").alias("id"))
+               .select("kind", "value", F.col("value").try_cast("bigint").alias("id"))
                .join(decks.select("id"), "id"))
     authors = (requests.filter(F.col("kind") == "author")
                .select("kind", "value", norm(F.col("value")).alias("_a")).filter(F.col("_a") != ""))

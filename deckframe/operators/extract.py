@@ -18,7 +18,8 @@ NON_MARKUP = (r"(?is)<!--.*?(?:-->|$)"
               r"|<script(?=[\s/>]).*?(?:</script\s*>|$)"
               r"|<style(?=[\s/>]).*?(?:</style\s*>|$)")
 # The attribute text of every <a> start tag; quoted values may hold '>'.
-ANCHOR_ATTRS = r"""(?is)<a(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>"""
+# Possessive quantifiers keep a long tag from filling the stack.
+ANCHOR_ATTRS = r"""(?is)<a(?=[\s/>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
 # One attribute: a name and an optional quoted or bare value.
 ATTRIBUTE = r"""(?s)(?<=[\s/"'])([^\s/>"'=][^\s/>=]*)(?:\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?"""
 _UNQUOTE = r"""(?s)^(?:"(.*)"|'(.*)'|(.*))$"""
@@ -46,7 +47,7 @@ def anchor_deck_ids(html: Column) -> Column:
         pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(ATTRIBUTE), 1).alias("n"),
                              F.regexp_extract_all(text, F.lit(ATTRIBUTE), 2).alias("v"))
         hrefs = F.filter(pairs, lambda p: F.lower(p["n"]) == "href")
-        return _unquote(F.element_at(hrefs, 1)["v"])
+        return _unquote(F.try_element_at(hrefs, F.lit(1))["v"])
 
     ids = F.transform(tags, lambda t: F.regexp_extract(href_of(t), DECK_PATH, 1))
     return F.array_distinct(F.filter(ids, lambda i: i.isNotNull() & (i != "")))

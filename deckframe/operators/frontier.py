@@ -280,7 +280,11 @@ def moxfield_discovery(responses: DataFrame, max_terms: int = 3, budget: int = 1
     kept = take_pages_until_empty(_api_page_outcomes(api, source))
     api_ids = (api.join(kept.select("seq"), "seq", "left_semi")
                .select("search_term", F.explode("public_ids").alias("deck_id")))
-    terms = facts.groupBy("search_term").agg(
+    # of a page asked for again, the latest answer counts
+    latest = facts.groupBy("search_term", "kind", "page").agg(
+        F.min("search_pos").alias("search_pos"),
+        F.max_by("failed", F.struct("fetched_at", "seq")).alias("failed"))
+    terms = latest.groupBy("search_term").agg(
         F.min("search_pos").alias("search_pos"),
         F.coalesce(F.max("failed"), F.lit(True)).alias("api_failed"))
     browse = (facts.filter(F.col("kind") == "browse_html")

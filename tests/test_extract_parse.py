@@ -184,3 +184,9 @@ def test_api_body_landed_twice_gives_one_version(spark):
                           response(8, "deck_html", "<html></html>", source="moxfield", deck_id="m1")])
     got = [(row["seq"], row["source_deck_id"], row["commander_count"]) for row in moxfield_versions(r).collect()]
     assert got == [(7, "m1", 1)]
+
+
+def test_anchor_ids_on_tags_without_href_and_very_long_tags(spark):
+    html = f'<a name="top"><a data-x={"y" * 100_000} href="/decks/5/a">'
+    r = responses(spark, [response(1, "search_html", html, term="T", pos=0, page=1)])
+    assert [row["deck_id"] for row in x.extract_anchor_ids(r).collect()] == ["5"]

@@ -100,8 +100,8 @@ def _tfidf_brute_force(rows, k=5, max_df=0.5):
     return want
 
 
-@pytest.mark.parametrize("seed_df,direct_pairs", [(0, 0), (2, 0), (4, 0), (200, 0), (200, 10**9)])
-def test_tfidf_neighbors_equal_brute_force(spark, seed_df, direct_pairs):
+@pytest.mark.parametrize("seed_df", [0, 2, 4, 200])
+def test_tfidf_neighbors_equal_brute_force(spark, seed_df):
     rng = random.Random(11)
     pool = [f"k{i}" for i in range(40)]
     sets = {d: rng.sample(pool, rng.randint(3, 12)) for d in range(1, 31)}
@@ -112,7 +112,7 @@ def test_tfidf_neighbors_equal_brute_force(spark, seed_df, direct_pairs):
              (34, 0, "k3", -2, "k3", "main"), (34, 1, "k4", 1, "k4", "main")]
     want = _tfidf_brute_force(rows)
     got = {(r["deck_id"], r["rank"]): (r["neighbor_id"], r["cosine"])
-           for r in s.tfidf_neighbors(cards(spark, rows), seed_df=seed_df, direct_pairs=direct_pairs).collect()}
+           for r in s.tfidf_neighbors(cards(spark, rows), seed_df=seed_df).collect()}
     assert set(got) == set(want)
     for key in want:
         assert got[key][0] == want[key][0] or math.isclose(got[key][1], want[key][1], rel_tol=1e-9)
@@ -125,3 +125,9 @@ def test_rule_violations_and_commander_inference(spark):
     v = {r["deck_id"]: (r["total_qty"], r["wrong_size"], r["repeated"])
          for r in a.deck_rule_violations(cards(spark, rows), exempt=["name:forest"]).collect()}
     assert v == {2: (100, False, ["x", "y"])}
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.6, 0.8, 1.0])
+def test_bands_keep_pairs_at_the_threshold(threshold):
+    bands, rows = s.band_shape(threshold)
+    assert (1 - threshold ** rows) ** bands <= 1e-3
