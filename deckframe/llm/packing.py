@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 # Words whose ids a worker remembers, and tokens that leave it in one batch.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 BATCH_TOKENS = 1 << 20
 
 _CHUNK = re.compile(r"[^ \t\n\r\f\v]+")
