@@ -116,21 +116,27 @@ def fit(texts: Sequence[str | None], labels: Sequence[int],
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(bias, {})
     terms = {t for g in groups for t in g}
-    own = [features(t) for t in texts]
-    seen = Counter(f for found in own for f in found)
-    seen_toxic = Counter(f for found, label in zip(own, labels) if label for f in found)
-    index = {f: i for i, f in enumerate(_telling(seen, seen_toxic, len(own), labels.sum(), terms))}
+    # Features are found twice rather than kept, which would take many times the texts' size.
+    seen, seen_toxic = Counter(), Counter()
+    for text, label in zip(texts, labels):
+        found = features(text)
+        seen.update(found)
+        if label:
+            seen_toxic.update(found)
+    index = {f: i for i, f in enumerate(_telling(seen, seen_toxic, len(texts), labels.sum(), terms))}
+    del seen, seen_toxic
+    own = [{f for f in features(t) if f in index} for t in texts]
     swapped = {i: features(swap_identities(texts[i], groups))
                for i, found in enumerate(own) if found & terms}
 
-    def matrix(sets: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def matrix(sets: Iterable[set[str]]) -> tuple[np.ndarray, np.ndarray]:
         pairs = [(r, index[f]) for r, found in enumerate(sets) for f in found if f in index]
         rows, cols = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
         return rows, cols
 
     rows, cols = matrix(own)
     at = np.array(list(swapped), dtype=np.int64)
-    new_rows, new_cols = matrix(list(swapped.values()))
+    new_rows, new_cols = matrix(swapped.values())
     n, width = len(own), len(index)
     # Features weigh by how unevenly they spread over the labels, so common words do not drown rare ones.
     toxic = np.bincount(cols, labels[rows], width) + 0.5 * share
