@@ -166,13 +166,13 @@ def test_zip64_directory(monkeypatch):
 
 def test_page_text_by_markup_and_by_neighbour(spark):
     article = ("<html><nav><a>Home</a></nav><div class='ad'>Buy</div><article><header><h1>A &amp; B</h1></header>"
-               "<p><b>One\n two<br><p>three</p><aside>More</aside><div id=comments>Nice!</div></article><footer>c</footer>")
+               "<p><b>One\n two<br><p>three</p><p>four<br/>five</p><aside>More</aside><div id=comments>Nice!</div></article><footer>c</footer>")
     plain = "<div>Site name</div><p>{}</p><script>x('</p>')</script><div>All rights</div>"
     rows = [(1, "http://a/x?q", article), (2, "http://b/n/1", plain.format("first")),
             (3, "http://b/n/2", plain.format("second")), (4, None, None), (5, "http://c/", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in page_text.extract_text(pages.coalesce(1)).collect()}
-    assert got[1] == "A & B\nOne two\nthree" and got[4] == got[5] == ""
+    assert got[1] == "A & B\n\nOne two\n\nthree\n\nfour five" and got[4] == got[5] == ""
     assert page_text.main_text(page_text.lines_of(rows[1][2]), page_text.lines_of(rows[2][2])) == "first"
 
 
