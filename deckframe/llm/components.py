@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("low", "high"))
         least = both.groupBy("high").agg(F.min("low").alias("least"))
-        least = least.select("high", F.least("high", "least").alias("least"))
+        # Checkpointed, so that adaptive execution can split the join at the centre of a star.
+        least = least.select("high", F.least("high", "least").alias("least")).checkpoint()
         large = (edges.select(F.col("low").alias("high"), F.col("high").alias("to"))
                  .join(least, "high").select(F.col("to").alias("high"), F.col("least").alias("low")))
         roots = large.groupBy("high").agg(F.min("low").alias("root"))
