@@ -19,26 +19,33 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     the name in front.  ``system`` turns instruct and get no perspective of
     their own.  Null roles count as ``unknown`` and null texts as empty.  Turns
     follow ``turn``, then role and text; repeated rows stay.  A conversation of
-    system turns only gives no row.
+    system turns only gives no row, and neither do turns without ``conv_id``.
 
     Returns ``conv_id, speaker, part, text, n_turns, trained``, where ``trained``
     lists the spans ``start, end`` (characters of ``text``, end excluded) that the
     loss applies to: the speaker's words.
+
+    Turns are gathered into parts before speakers join them, so texts cross a
+    shuffle once per part and a very long conversation spreads over its parts.
     """
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
-                        F.coalesce("text", F.lit("")).alias("text"))
-    placed = (with_group_position(rows, ["conv_id"], ["turn", "role", "text"], "place")
-              .withColumn("part", F.floor(F.col("place") / turns_per_part)))
-    speakers = (rows.where("role <> 'system'").select("conv_id", F.col("role").alias("speaker"))
-                .distinct())
-    own = F.col("role") == F.col("speaker")
-    head = (F.when(F.col("role") == "system", F.lit("<|system|>\n")).when(own, F.lit("<|assistant|>\n"))
-            .otherwise(F.concat(F.lit("<|user|>\n"), F.col("role"), F.lit(": "))))
-    said = placed.join(speakers, "conv_id").select(
-        "conv_id", "speaker", "part", F.struct("place", head.alias("head"), "text", own.alias("own"))
-        .alias("turn"))
-    joined = (said.groupBy("conv_id", "speaker", "part")
-              .agg(F.sort_array(F.collect_list("turn")).alias("turns")))
+    rows = turns.where("conv_id is not null").select(
+        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"))
+    parts = (with_group_position(rows, ["conv_id"], ["turn", "role", "text"], "place")
+             .groupBy("conv_id", F.expr(f"place div {turns_per_part}").alias("part"))
+             .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")))
+    lengths = rows.groupBy("conv_id").agg(F.count("*").alias("length"))
+    views = (rows.where("role <> 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
+             .join(lengths, "conv_id")
+             .select("conv_id", "speaker",
+                     F.explode(F.expr(f"sequence(0L, (length - 1) div {turns_per_part})")).alias("part")))
+
+    def said(turn):
+        own = turn.role == F.col("speaker")
+        head = (F.when(turn.role == "system", F.lit("<|system|>\n")).when(own, F.lit("<|assistant|>\n"))
+                .otherwise(F.concat(F.lit("<|user|>\n"), turn.role, F.lit(": "))))
+        return F.struct(head.alias("head"), turn.text.alias("text"), own.alias("own"))
+
     spans = F.expr("""
         aggregate(turns, named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,end:int>>)),
             (done, t) -> named_struct(
@@ -48,5 +55,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
                     'end', done.at + length(t.head) + length(t.text))), done.spans)),
             done -> done.spans)""")
     text = F.expr("array_join(transform(turns, t -> concat(t.head, t.text, '\\n')), '')")
-    return joined.select("conv_id", "speaker", "part", text.alias("text"),
-                         F.size("turns").alias("n_turns"), spans.alias("trained"))
+    return (parts.join(views, ["conv_id", "part"])
+            .withColumn("turns", F.transform("turns", said))
+            .select("conv_id", "speaker", "part", text.alias("text"), F.size("turns").alias("n_turns"),
+                    spans.alias("trained")))
