@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckframe.config import ensure_checkpoint_dir
+
 # Short notices as their authors ask for them, by SPDX identifier.
 NOTICES = {
     "MIT": "Released under the MIT License.",
@@ -36,8 +38,12 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None,
     (``LICENSE``, ``COPYING``) in the nearest folder at or above its own, named
     in ``inherited_from``.  Otherwise ``license`` is null.  Null texts have no
     notice, null paths inherit nothing, and repeated rows stay.
+
+    Aggregates are checkpointed before they join files or folders, so adaptive
+    execution can split a line or folder that a large share of files have.
     """
     spark = files.sparkSession
+    ensure_checkpoint_dir(spark)
     known = spark.createDataFrame([(k, v) for k, v in (notices or NOTICES).items()], "key string, line string")
     spoken = files.select(F.explode(F.filter(F.split("text", r"\n"),
                                              lambda x: F.lower(x).rlike("licen[cs]e"))).alias("line"),
@@ -60,20 +66,20 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None,
               .agg(F.sum(F.col("w") * F.col("v")).alias("cosine")).where(F.col("cosine") >= min_cosine)
               .withColumn("cosine", F.round("cosine", 9)))
     best = F.struct(-F.col("cosine"), "license")
-    line_license = cosine.groupBy("key").agg(F.min_by(F.struct("license", "cosine"), best).alias("found"))
+    line_license = cosine.groupBy("key").agg(F.min_by(F.struct("license", "cosine"), best).alias("found")).checkpoint()
     own = (spoken.join(line_license, spoken.line == line_license.key).groupBy("path")
-           .agg(F.min_by("found", F.struct(-F.col("found.cosine"), "found.license")).alias("found")))
+           .agg(F.min_by("found", F.struct(-F.col("found.cosine"), "found.license")).alias("found")).checkpoint())
 
     folder, name = F.regexp_extract("path", r"^(.*/)?[^/]*$", 1), F.regexp_extract("path", r"([^/]*)$", 1)
     folders = (own.where(name.rlike(LICENSE_FILE))
-               .groupBy(folder.alias("folder")).agg(F.min(F.struct("path", "found")).alias("above")))
+               .groupBy(folder.alias("folder")).agg(F.min(F.struct("path", "found")).alias("above")).checkpoint())
     places = files.select(folder.alias("own_folder")).where("own_folder is not null").distinct()
     parts = F.split("own_folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.when(n == 0, F.lit("")).otherwise(
         F.concat(F.array_join(F.slice(parts, F.lit(1), n), "/"), F.lit("/"))))
     nearest = (places.select("own_folder", F.explode(F.array_distinct(above)).alias("folder"))
                .join(folders, "folder").groupBy("own_folder")
-               .agg(F.max_by("above", F.length("folder")).alias("above")))
+               .agg(F.max_by("above", F.length("folder")).alias("above")).checkpoint())
     return (files.select("path", folder.alias("own_folder")).join(own, "path", "left")
             .join(nearest, "own_folder", "left")
             .select("path", F.coalesce("found.license", "above.found.license").alias("license"),
