@@ -125,18 +125,19 @@ def fit(texts: Sequence[str | None], labels: Sequence[int],
             seen_toxic.update(found)
     index = {f: i for i, f in enumerate(_telling(seen, seen_toxic, len(texts), labels.sum(), terms))}
     del seen, seen_toxic
-    own = [{f for f in features(t) if f in index} for t in texts]
-    swapped = {i: features(swap_identities(texts[i], groups))
-               for i, found in enumerate(own) if found & terms}
 
-    def matrix(sets: Iterable[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        pairs = [(r, index[f]) for r, found in enumerate(sets) for f in found if f in index]
-        rows, cols = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
-        return rows, cols
+    def columns(text: str | None) -> np.ndarray:
+        return np.array(sorted(index[f] for f in features(text) if f in index), dtype=np.int32)
 
+    def matrix(found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return (np.repeat(np.arange(len(found)), [len(x) for x in found]),
+                np.concatenate([np.empty(0, dtype=np.int64), *found]))
+
+    own = [columns(t) for t in texts]
+    term_columns = [index[t] for t in sorted(terms) if t in index]
+    at = np.array([i for i, found in enumerate(own) if np.isin(found, term_columns).any()], dtype=np.int64)
     rows, cols = matrix(own)
-    at = np.array(list(swapped), dtype=np.int64)
-    new_rows, new_cols = matrix(swapped.values())
+    new_rows, new_cols = matrix([columns(swap_identities(texts[i], groups)) for i in at])
     n, width = len(own), len(index)
     # Features weigh by how unevenly they spread over the labels, so common words do not drown rare ones.
     toxic = np.bincount(cols, labels[rows], width) + 0.5 * share
