@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckframe.config import DEFAULT_FETCH_RUN_START, DEFAULT_RUN_AT, run_dir
+from deckframe.config import DEFAULT_FETCH_RUN_START, DEFAULT_RUN_AT, ensure_checkpoint_dir, run_dir
 from deckframe.operators import frontier as fr
 from deckframe.operators.parse import parse_archidekt
 from deckframe.operators import sinks
@@ -43,16 +43,24 @@ def ids_by_commander(spark: SparkSession, tables_dir: str, max_pages: int = 5) -
     return fr.ids_by_commander(open_tables(spark, tables_dir).deck_responses, max_pages)
 
 
-def crawl_commanders(spark: SparkSession, tables_dir: str, max_pages: int = 2) -> DataFrame:
-    """One discovery record per listed commander."""
+def _commander_records(spark: SparkSession, tables_dir: str, max_pages: int) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     t = open_tables(spark, tables_dir)
-    return fr.crawl_commanders(sf.read_seed_list(t.saved_files), t.deck_responses, max_pages)
+    return fr.crawl_commanders(sf.read_seed_list(t.saved_files), t.deck_responses, max_pages).checkpoint()
+
+
+def crawl_commanders(spark: SparkSession, tables_dir: str, max_pages: int = 2,
+                     out_dir: str | None = None) -> DataFrame:
+    """One discovery record per listed commander, each also written under its slug."""
+    records = _commander_records(spark, tables_dir, max_pages)
+    sinks.write_discovery(records, out_dir or run_dir(spark, "crawl_commanders"))
+    return records
 
 
 def write_discovery(spark: SparkSession, tables_dir: str, max_pages: int = 2,
                     out_dir: str | None = None) -> DataFrame:
     """Write each commander's record under its slug and read the records back."""
-    records = crawl_commanders(spark, tables_dir, max_pages)
+    records = _commander_records(spark, tables_dir, max_pages)
     out = out_dir or run_dir(spark, "write_discovery")
     return sinks.write_discovery(records, out)
 
