@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from deckframe.config import ensure_checkpoint_dir
 from deckframe.llm.components import connected_components
+from deckframe.llm.saved import saved
 from deckframe.llm.shingles import mix, shingle_hashes
 
 COORDINATES = 32
@@ -118,17 +119,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     need = matches_needed(percent / 100)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     long = T.LongType()
-    signed = rows.mapInArrow(_signatures(shingle_words, COORDINATES), T.StructType(
+    signed = saved(rows.mapInArrow(_signatures(shingle_words, COORDINATES), T.StructType(
         [T.StructField("id", id_type)] + [T.StructField(c, long) for c in ("n", "set_a", "set_b")]
-        + [T.StructField("keys", T.ArrayType(long))])).checkpoint()
+        + [T.StructField("keys", T.ArrayType(long))])), "signatures")
 
     same_set = ["n", "set_a", "set_b"]
     classes = (signed.where("n > 0 and id is not null").groupBy(*same_set)
                .agg(F.min("id").alias("id")).checkpoint())
     leaders = signed.join(classes.select("id"), "id", "left_semi")
-    posts = _rare_postings(leaders, need).checkpoint()
-    texts = (rows.join(posts.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-             .checkpoint())
+    posts = saved(_rare_postings(leaders, need), "postings")
+    texts = saved(rows.join(posts.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]),
+                  "posted_texts")
 
     link = lambda pairs: _linked(pairs, texts, id_type, shingle_words, percent)
     links = link(_pairs_with_pivot(posts, percent)).checkpoint()
@@ -192,10 +193,10 @@ def _pairs_between_groups(posts: DataFrame, texts: DataFrame, groups: DataFrame,
     open_docs = (grouped.join(mixed, "key", "left_semi").select("id", "n", "component").distinct()
                  .checkpoint())
     id_field = texts.schema["id"]
-    sets = (texts.join(open_docs, "id", "left_semi").select("id", "text")
-            .mapInArrow(_sets(width), T.StructType(
-                [id_field, T.StructField("shingles", T.ArrayType(T.LongType()))]))
-            .select("id", F.explode("shingles").alias("shingle")).checkpoint())
+    sets = saved(texts.join(open_docs, "id", "left_semi").select("id", "text")
+                 .mapInArrow(_sets(width), T.StructType(
+                     [id_field, T.StructField("shingles", T.ArrayType(T.LongType()))])),
+                 "shingles").select("id", F.explode("shingles").alias("shingle"))
     shared = (sets.groupBy("shingle").agg(F.count("*").alias("posts")).where("posts > 1")
               .checkpoint())
     ranked = (sets.join(shared, "shingle").groupBy("id")
@@ -203,11 +204,11 @@ def _pairs_between_groups(posts: DataFrame, texts: DataFrame, groups: DataFrame,
               .join(open_docs, "id").withColumn("alone", F.expr("n - size(found)")))
     # A similar set can miss at most (100 - percent) % of the shingles.
     first = F.expr(f"cast(n - (n * {percent} + 99) div 100 + 1 - alone as int)")
-    early = (ranked.where(first > 0)
-             .select("id", "n", "component", "alone",
-                     F.posexplode(F.slice("found", F.lit(1), first)).alias("at", "found"))
-             .select("id", "n", "component", F.expr("n - alone - at").alias("left"),
-                     F.col("found.shingle").alias("shingle")).checkpoint())
+    early = saved(ranked.where(first > 0)
+                  .select("id", "n", "component", "alone",
+                          F.posexplode(F.slice("found", F.lit(1), first)).alias("at", "found"))
+                  .select("id", "n", "component", F.expr("n - alone - at").alias("left"),
+                          F.col("found.shingle").alias("shingle")), "rare_shingles")
     other = early.select("shingle", *[F.col(c).alias(f"other_{c}")
                                       for c in ("id", "n", "component", "left")])
     room = F.least("left", "other_left") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
