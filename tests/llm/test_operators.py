@@ -184,6 +184,20 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert spans == {(1, "ann"): ["Hi", ""], (1, "bob"): ["Yo"], (2, "unknown"): ["?"]}
 
 
+def test_long_conversations_continue_in_parts(spark):
+    # made-up turns: one conversation with gaps, one in which all turns share a number
+    turns = [(1, t, "ann", f"a{t:02}") for t in (0, 1, 5, 6, 7, 30)] + [(2, 3, "bob", f"b{i}") for i in range(7)]
+    turns += [(2, None, "eve", "first"), (2, 3, "bob", "b0")]
+    shown = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    got = chat_format.rotate_perspectives(shown, turns_per_part=4).orderBy("conv_id", "speaker", "part").collect()
+    parts = {}
+    for r in got:
+        parts.setdefault((r["conv_id"], r["speaker"]), []).append(re.findall(r"[ab]\d+|first", r["text"]))
+    bob = [["first"], ["b0", "b0", "b1", "b2"], ["b3", "b4", "b5", "b6"]]
+    assert parts == {(1, "ann"): [["a00", "a01"], ["a05", "a06", "a07"], ["a30"]], (2, "bob"): bob, (2, "eve"): bob}
+    assert [r["part"] for r in got] == [0, 1, 2] * 3
+
+
 def test_licences_come_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.c", "int x;"), ("a/b/c/COPYING.txt", licenses.NOTICES["GPL-3.0"]),
              ("a/b/c/d/y.c", None), ("z.c", "text"), ("a/own.c", "// Licensed under the Apache License, Version 2.0."), (None, "x")]
