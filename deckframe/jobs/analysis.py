@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckframe.config import DEFAULT_AS_OF, run_dir
 from deckframe.operators import analysis as a
+from deckframe.operators import profiles
 from deckframe.operators import similarity as s
 from deckframe.sources.tables import open_tables
 
@@ -76,3 +77,20 @@ def apply_takedowns(spark: SparkSession, tables_dir: str, requests: DataFrame,
     cmds.write.mode("overwrite").parquet(f"{out}/deck_commanders")
     per_request.write.mode("overwrite").parquet(f"{out}/removed_per_request")
     return spark.read.parquet(f"{out}/decks")
+
+
+def commander_deck_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the average deck of each commander consists of and costs, by card type."""
+    t = open_tables(spark, tables_dir)
+    return profiles.commander_deck_profile(t.deck_commanders, t.deck_cards, t.card_details)
+
+
+def cards_played_together(spark: SparkSession, tables_dir: str, min_decks: int = 5,
+                          min_lift: float = 2.0) -> DataFrame:
+    """Pairs of cards that decks share far more often than their popularity explains."""
+    return profiles.cards_played_together(open_tables(spark, tables_dir).deck_cards, min_decks, min_lift)
+
+
+def request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failures and broken rate limits per site and day."""
+    return profiles.request_report(open_tables(spark, tables_dir).deck_responses)

@@ -9,7 +9,7 @@ from deckframe.config import use_utc
 TABLE_NAMES = (
     "deck_sources", "card_catalog", "deck_responses", "saved_files", "decks",
     "deck_cards", "deck_commanders", "unmapped_cards", "ingestion_logs",
-    "metric_events", "timed_spans", "check_runs",
+    "metric_events", "timed_spans", "check_runs", "card_details",
 )
 
 

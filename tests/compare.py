@@ -9,7 +9,8 @@ import math
 import duckdb
 
 TABLES = ("deck_sources", "card_catalog", "deck_responses", "saved_files", "decks", "deck_cards",
-          "deck_commanders", "unmapped_cards", "ingestion_logs", "metric_events", "timed_spans", "check_runs")
+          "deck_commanders", "unmapped_cards", "ingestion_logs", "metric_events", "timed_spans", "check_runs",
+          "card_details")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
