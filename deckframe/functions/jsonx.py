@@ -19,6 +19,16 @@ def is_object(col: Column | str) -> Column:
     return F.coalesce(F.json_object_keys(_c(col)).isNotNull() & ends, F.lit(False))
 
 
+def json_text(value: Column) -> Column:
+    """The text of a JSON string held as a variant; null for anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def wrong_text(value: Column) -> Column:
+    """True when a variant that should be text is a number, an object or another type."""
+    return F.coalesce(~F.is_variant_null(value) & (F.schema_of_variant(value) != "STRING"), F.lit(False))
+
+
 def has_key(col: Column | str, key: str) -> Column:
     """True when the text is a JSON object holding ``key``, even with a null value."""
     return F.coalesce(F.array_contains(F.json_object_keys(_c(col)), key), F.lit(False))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckframe.config import DEFAULT_AS_OF, run_dir
 from deckframe.operators import analysis as a
-from deckframe.operators import profiles
+from deckframe.operators import profiles, publish
 from deckframe.operators import similarity as s
 from deckframe.sources.tables import open_tables
 
@@ -94,3 +94,20 @@ def cards_played_together(spark: SparkSession, tables_dir: str, min_decks: int =
 def request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, failures and broken rate limits per site and day."""
     return profiles.request_report(open_tables(spark, tables_dir).deck_responses)
+
+
+def publish_dataset(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Write the card triples of all public decks with their attribution; return the triples.
+
+    Decks that ``requests`` (``kind, value``) opts out are left out of every output.
+    """
+    t = open_tables(spark, tables_dir)
+    decks = t.decks
+    if requests is not None:
+        decks = a.apply_takedowns(decks, t.deck_cards, t.deck_commanders, requests)[0]
+    out = out_dir or run_dir(spark, "publish_dataset")
+    tables = publish.publishable(decks, t.deck_sources, t.deck_cards, t.card_catalog)
+    for name, rows in zip(("triples", "attribution", "left_out"), tables):
+        rows.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/triples")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckframe.functions.jsonx import is_object
+from deckframe.functions.jsonx import is_object, json_text
 from deckframe.sources.responses import landed, ok_status
 
 # Parts of a page that are not markup: comments, scripts and styles (an
@@ -93,7 +93,7 @@ def extract_browse_ids(responses: DataFrame, first: int = 20, min_length: int =
             .dropDuplicates(["seq", "idx"]))
 
 
-SEARCH_JSON_SCHEMA = "data ARRAY<STRUCT<publicId: STRING, visibility: STRING>>"
+SEARCH_JSON_SCHEMA = "data ARRAY<STRUCT<publicId: VARIANT, visibility: STRING>>"
 
 
 def extract_public_ids(responses: DataFrame, source: str | None = None) -> DataFrame:
@@ -101,9 +101,10 @@ def extract_public_ids(responses: DataFrame, source: str | None = None) -> DataF
     pages = _search_pages(responses, "search_json", source).filter(is_object(F.col("body")))
     items = pages.select("seq", "search_term", "search_pos", "page", "fetched_at",
                          F.posexplode(F.from_json("body", SEARCH_JSON_SCHEMA)["data"]).alias("idx", "d"))
-    return (items.filter((F.col("d.publicId") != "") & (F.col("d.visibility") == "public"))
+    return (items.withColumn("deck_id", json_text(F.col("d.publicId")))
+            .filter((F.col("deck_id") != "") & (F.col("d.visibility") == "public"))
             .select("seq", "search_term", "page", F.col("idx").cast("int").alias("idx"),
-                    F.col("d.publicId").alias("deck_id"), "search_pos", "fetched_at")
+                    "deck_id", "search_pos", "fetched_at")
             .dropDuplicates(["seq", "idx"]))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deckframe.config import ensure_checkpoint_dir
 from deckframe.functions.ids import numeric_sort_key, sort_ids_numerically
-from deckframe.functions.jsonx import has_key, is_object
+from deckframe.functions.jsonx import has_key, is_object, json_text
 from deckframe.functions.once import evaluated_once
 from deckframe.functions.ordering import with_global_position
 from deckframe.operators.extract import SEARCH_JSON_SCHEMA, anchor_deck_ids, browse_tokens
@@ -251,8 +251,8 @@ def search_page_facts(responses: DataFrame, source: str, first: int = 20,
     is_json = F.col("kind") == "search_json"
     data = F.when(is_json & ok_status(), F.from_json(body, SEARCH_JSON_SCHEMA)["data"])
     n = F.when(is_object(body), F.coalesce(F.size(data), F.lit(0)))
-    public = F.transform(F.filter(data, lambda d: (d["publicId"] != "") & (d["visibility"] == "public")),
-                         lambda d: d["publicId"])
+    public = F.transform(F.filter(data, lambda d: (json_text(d["publicId"]) != "") & (d["visibility"] == "public")),
+                         lambda d: json_text(d["publicId"]))
     browse = F.when(~is_json & ok_status(),
                     F.filter(browse_tokens(body, first), lambda t: F.length(t) >= min_length))
     facts = rows.select(

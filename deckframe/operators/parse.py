@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckframe.functions.jsonx import has_key, is_nonempty_object, is_object
+from deckframe.functions.jsonx import has_key, is_nonempty_object, is_object, json_text, wrong_text
 from deckframe.functions.once import evaluated_once
 from deckframe.operators.extract import embedded_deck
 from deckframe.sources.responses import ok_status
@@ -28,15 +28,15 @@ CARD_TYPE = "struct<name:string,qty:int,zone:string,oracle_id:string>"
 CARDS_TYPE = f"array<{CARD_TYPE}>"
 
 ARCHIDEKT_SCHEMA = (
-    "id BIGINT, name STRING, owner STRUCT<username: STRING>, featured BOOLEAN, private BOOLEAN, "
+    "id BIGINT, name VARIANT, owner STRUCT<username: VARIANT>, featured BOOLEAN, private BOOLEAN, "
     "viewCount BIGINT, createdAt STRING, updatedAt STRING, "
     "cards ARRAY<STRUCT<quantity: INT, categories: ARRAY<STRING>, "
     "card: STRUCT<name: STRING, oracleId: STRING>>>, _corrupt_record STRING")
 
 _BOARD = "MAP<STRING, STRUCT<quantity: INT, card: STRUCT<name: STRING, oracleId: STRING>>>"
 MOXFIELD_SCHEMA = (
-    "name STRING, format STRING, description STRING, visibility STRING, "
-    "createdByUser STRUCT<userName: STRING>, likeCount BIGINT, viewCount BIGINT, "
+    "name VARIANT, format VARIANT, description STRING, visibility STRING, "
+    "createdByUser STRUCT<userName: VARIANT>, likeCount BIGINT, viewCount BIGINT, "
     f"createdAtUtc STRING, lastUpdatedAtUtc STRING, commanders {_BOARD}, mainboard {_BOARD}, "
     "_corrupt_record STRING")
 
@@ -67,7 +67,8 @@ def parse_archidekt(docs: DataFrame, url_template: str = ARCHIDEKT_URL,
     d = F.col("_d")
     parsed = evaluated_once(docs, "_d", F.when(is_object(F.col("deck_json")),
                                             F.from_json("deck_json", ARCHIDEKT_SCHEMA, _JSON_OPTS)))
-    reason = (F.when(d.isNull() | d["_corrupt_record"].isNotNull(), F.lit("malformed"))
+    reason = (F.when(d.isNull() | d["_corrupt_record"].isNotNull() | wrong_text(d["name"])
+                     | wrong_text(d["owner"]["username"]), F.lit("malformed"))
               .when(d["id"].isNull(), F.lit("missing_id")))
     ok = reason.isNull()
     deck_id = d["id"].cast("string")
@@ -91,8 +92,8 @@ def parse_archidekt(docs: DataFrame, url_template: str = ARCHIDEKT_URL,
     out = parsed.withColumn("_reason", reason).withColumn("_ok", ok).select(
         F.lit("archidekt").alias("source_name"), "seq", F.col("idx").cast("int").alias("idx"),
         _when_ok(F.col("_ok"), deck_id).alias("source_deck_id"),
-        _when_ok(F.col("_ok"), F.coalesce(d["name"], F.lit(""))).alias("title"),
-        _when_ok(F.col("_ok"), F.coalesce(d["owner"]["username"], F.lit(""))).alias("author"),
+        _when_ok(F.col("_ok"), F.coalesce(json_text(d["name"]), F.lit(""))).alias("title"),
+        _when_ok(F.col("_ok"), F.coalesce(json_text(d["owner"]["username"]), F.lit(""))).alias("author"),
         _when_ok(F.col("_ok"), _url(url_template, deck_id)).alias("url"),
         _when_ok(F.col("_ok"), F.lit("Commander")).alias("format"),
         _when_ok(F.col("_ok"), cards).alias("cards"),
@@ -119,7 +120,8 @@ def parse_moxfield(docs: DataFrame, url_template: str = MOXFIELD_URL) -> DataFra
     parsed = evaluated_once(docs, "_d", F.when(is_object(F.col("deck_json")),
                                             F.from_json("deck_json", MOXFIELD_SCHEMA, _JSON_OPTS)))
     reason = F.when(d.isNull() | d["_corrupt_record"].isNotNull()
-                    | ~is_nonempty_object(F.col("deck_json")), F.lit("malformed"))
+                    | ~is_nonempty_object(F.col("deck_json")) | wrong_text(d["name"]) | wrong_text(d["format"])
+                    | wrong_text(d["createdByUser"]["userName"]), F.lit("malformed"))
     deck_id = F.col("deck_id")
 
     def board(col: Column) -> Column:
@@ -150,10 +152,10 @@ def parse_moxfield(docs: DataFrame, url_template: str = MOXFIELD_URL) -> DataFra
     return parsed.withColumn("_reason", reason).select(
         F.lit("moxfield").alias("source_name"), "seq", F.lit(0).alias("idx"),
         _when_ok(ok, deck_id).alias("source_deck_id"),
-        _when_ok(ok, F.coalesce(d["name"], F.lit(""))).alias("title"),
-        _when_ok(ok, F.coalesce(d["createdByUser"]["userName"], F.lit(""))).alias("author"),
+        _when_ok(ok, F.coalesce(json_text(d["name"]), F.lit(""))).alias("title"),
+        _when_ok(ok, F.coalesce(json_text(d["createdByUser"]["userName"]), F.lit(""))).alias("author"),
         _when_ok(ok, _url(url_template, deck_id)).alias("url"),
-        _when_ok(ok, F.coalesce(d["format"], F.lit("commander"))).alias("format"),
+        _when_ok(ok, F.coalesce(json_text(d["format"]), F.lit("commander"))).alias("format"),
         _when_ok(ok, cards).alias("cards"),
         _when_ok(ok, F.size(command)).alias("commander_count"),
         _when_ok(ok, extra).alias("extra"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckframe.functions.jsonx import is_object
+from deckframe.functions.jsonx import json_text
 from deckframe.operators.extract import SEARCH_JSON_SCHEMA, browse_tokens
 from deckframe.sources.responses import ok_status
 from deckframe.streaming.sources import run_available, stream_table
@@ -21,8 +22,8 @@ def discovery_events(responses: DataFrame, source: str = "moxfield") -> DataFram
     r = responses.filter((F.col("source_name") == source) & ok_status())
     api = (r.filter((F.col("kind") == "search_json") & is_object(F.col("body")))
            .select("fetched_at", F.explode(F.from_json("body", SEARCH_JSON_SCHEMA)["data"]).alias("d"))
-           .filter((F.col("d.publicId") != "") & (F.col("d.visibility") == "public"))
-           .select(F.col("d.publicId").alias("deck_id"), F.col("fetched_at").alias("seen_at")))
+           .filter((json_text(F.col("d.publicId")) != "") & (F.col("d.visibility") == "public"))
+           .select(json_text(F.col("d.publicId")).alias("deck_id"), F.col("fetched_at").alias("seen_at")))
     browse = (r.filter(F.col("kind") == "browse_html")
               .select("fetched_at", F.explode(browse_tokens(F.col("body"))).alias("deck_id"))
               .filter(F.length("deck_id") > 5)
