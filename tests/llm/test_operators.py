@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deckframe.config import shared_dir
-from deckframe.llm import (archives, chat_format, components, decontaminate, exact_dedup, licenses,
-                           near_dedup, packing, page_text, token_counts, toxicity)
+from deckframe.llm import (archives, chat_format, components, decontaminate, exact_dedup, known_licenses,
+                           licenses, near_dedup, packing, page_text, token_counts, toxicity)
 
 TEXT = "doc_id long, text string, id string"  # the extra column clashes with internal names
 
@@ -205,3 +205,27 @@ def test_licences_come_from_the_nearest_folder(spark):
         spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/LICENSE": "MIT", "a/b/x.c": "MIT", "a/b/c/COPYING.txt": "GPL-3.0", "a/b/c/d/y.c": "GPL-3.0",
                    "z.c": None, "a/own.c": "Apache-2.0", None: None}
+
+
+def test_whole_licence_texts_and_headers(spark):
+    texts = known_licenses.full_texts()
+    # made-up holder, and lines broken elsewhere than in the known text
+    files = [(f"{name}/LICENSE", "Copyright (c) 2019 Ann Other\n\n" + re.sub(r"(?<=[a-z]) (?=[a-z])", "\n", text))
+             for name, text in texts.items()]
+    gnu = """/* frob.c -- frobnicate widgets
+ *
+ * Copyright (C) 2011 Ann Other
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+#include <stdio.h>
+"""
+    mit = "#!/bin/sh\n" + "".join(f"# {line}\n" for line in texts["MIT"].splitlines()) + "exit 0\n"
+    files += [("src/2.c", gnu.format(2)), ("src/3.c", gnu.format(3)), ("src/mit", mit)]
+    got = {r["path"]: r["license"] for r in licenses.scan_licenses(
+        spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {f"{name}/LICENSE": name for name in texts} | {
+        "src/2.c": "GPL-2.0", "src/3.c": "GPL-3.0", "src/mit": "MIT"}
