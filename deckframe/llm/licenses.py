@@ -75,7 +75,8 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None,
     that finds nothing, each line that speaks of a licence is compared with the
     short notices.  ``notices``, if given, replace all known texts.  A file takes the best licence from ``min_cosine`` on
     (ties: first identifier).  A file without one inherits from the licence file
-    in the nearest folder at or above its own, named in ``inherited_from``.
+    in the nearest folder at or above its own, named in ``inherited_from``; if that
+    one is not recognised, nothing is inherited, and licence files never inherit.
     Otherwise ``license`` is null.  Null texts have no notice, null paths inherit
     nothing, and repeated rows stay.
 
@@ -102,8 +103,10 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None,
            .agg(F.min_by("found", best).alias("found")).checkpoint())
 
     folder, name = F.regexp_extract("path", r"^(.*/)?[^/]*$", 1), F.regexp_extract("path", r"([^/]*)$", 1)
-    folders = (own.where(name.rlike(LICENSE_FILE))
-               .groupBy(folder.alias("folder")).agg(F.min(F.struct("path", "found")).alias("above")).checkpoint())
+    # A licence file that is not recognised still governs its folder; a recognised one beside it goes first.
+    folders = (files.where(name.rlike(LICENSE_FILE)).select("path").distinct().join(own, "path", "left")
+               .groupBy(folder.alias("folder"))
+               .agg(F.min(F.struct(F.col("found").isNull().alias("unknown"), "path", "found")).alias("above")).checkpoint())
     places = files.select(folder.alias("own_folder")).where("own_folder is not null").distinct()
     parts = F.split("own_folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda n: F.when(n == 0, F.lit("")).otherwise(
@@ -111,8 +114,10 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None,
     nearest = (places.select("own_folder", F.explode(F.array_distinct(above)).alias("folder"))
                .join(folders, "folder").groupBy("own_folder")
                .agg(F.max_by("above", F.length("folder")).alias("above")).checkpoint())
+    inherits = F.col("found").isNull() & F.col("above.found").isNotNull() & ~name.rlike(LICENSE_FILE)
+    inherited = lambda value: F.when(inherits, value)
     return (files.select("path", folder.alias("own_folder")).join(own, "path", "left")
             .join(nearest, "own_folder", "left")
-            .select("path", F.coalesce("found.license", "above.found.license").alias("license"),
-                    F.coalesce("found.cosine", "above.found.cosine").alias("cosine"),
-                    F.when(F.col("found").isNull(), F.col("above.path")).alias("inherited_from")))
+            .select("path", F.coalesce("found.license", inherited(F.col("above.found.license"))).alias("license"),
+                    F.coalesce("found.cosine", inherited(F.col("above.found.cosine"))).alias("cosine"),
+                    inherited(F.col("above.path")).alias("inherited_from")))

@@ -229,3 +229,13 @@ def test_whole_licence_texts_and_headers(spark):
         spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {f"{name}/LICENSE": name for name in texts} | {
         "src/2.c": "GPL-2.0", "src/3.c": "GPL-3.0", "src/mit": "MIT"}
+
+
+def test_an_unknown_licence_stops_inheritance(spark):
+    # made-up terms of an unknown licence
+    files = [("LICENSE", "Released under the MIT License."), ("a.c", "int a;"), ("vendor/x/LICENSE", "Ask Ann before use."),
+             ("vendor/x/b.c", "int b;"), ("vendor/x/y/c.c", None), ("vendor/z/d.c", "int d;"), ("e/COPYING", None), ("e/e.c", "")]
+    got = {r["path"]: (r["license"], r["inherited_from"]) for r in licenses.scan_licenses(
+        spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == dict.fromkeys([path for path, _ in files], (None, None)) | {
+        "LICENSE": ("MIT", None), "a.c": ("MIT", "LICENSE"), "vendor/z/d.c": ("MIT", "LICENSE")}
