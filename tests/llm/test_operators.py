@@ -239,3 +239,11 @@ def test_an_unknown_licence_stops_inheritance(spark):
         spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == dict.fromkeys([path for path, _ in files], (None, None)) | {
         "LICENSE": ("MIT", None), "a.c": ("MIT", "LICENSE"), "vendor/z/d.c": ("MIT", "LICENSE")}
+
+
+def test_only_whole_class_words_mark_surroundings():
+    page = ("<html class='has-menu'><body class=\"home no-sidebar\"><div class='post-nav ad'>Buy</div>"
+            "<article class='post comments-open related'><div class='entry-header'><h1>Title</h1></div>"
+            "<header class=header>By Ann</header><p>One <span class='x share'>Tweet <b>it</b></span> two</p>"
+            "<div id=comments>Nice!</div></article><div class='menu'>Home</div></body></html>")
+    assert page_text.main_text(page_text.lines_of(page), []) == "Title\n\nBy Ann\n\nOne\n\ntwo"
