@@ -247,3 +247,17 @@ def test_only_whole_class_words_mark_surroundings():
             "<header class=header>By Ann</header><p>One <span class='x share'>Tweet <b>it</b></span> two</p>"
             "<div id=comments>Nice!</div></article><div class='menu'>Home</div></body></html>")
     assert page_text.main_text(page_text.lines_of(page), []) == "Title\n\nBy Ann\n\nOne\n\ntwo"
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 40])
+def test_neighbours_are_found_across_partitions(spark, partitions):
+    # the menu differs between sections, so each page must meet the nearest one of its own
+    plain = "<div>Site name</div><div>Section {}</div><p>{}</p><div>All rights</div>"
+    rows = [(10 * s + i, f"http://b/{s}/{i}", plain.format(s, prose(10 * s + i, 4))) for s in range(8) for i in range(2)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((r["page_id"], r["text"]) for r in got) == [(i, prose(i, 4)) for i, _, _ in rows]
