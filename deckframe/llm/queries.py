@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckframe.config import shared_dir
-from deckframe.llm import (archives, chat_format, decontaminate, exact_dedup, near_dedup, packing,
-                           page_text, token_counts, toxicity)
+from deckframe.llm import (archives, chat_format, collocations, decontaminate, exact_dedup, near_dedup, packing,
+                           page_text, spelling, token_counts, toxicity, url_filter)
+
+# Domains that are kept out as a whole, and the parts of them that are let in.
+SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
+              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+# One in so many words loses a letter, so that there are known variants to find.
+TYPO_EVERY = 199
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +74,19 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item."""
     return decontaminate.contained_items(_table(spark, tables_dir, "documents"),
                                          _table(spark, tables_dir, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The common spelling behind each rare one."""
+    words = spelling.count_words(_table(spark, tables_dir, "documents"), typo_every=TYPO_EVERY)
+    return spelling.group_variants(words)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.mine_collocations(_table(spark, tables_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep, by their addresses alone."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"), rules=SITE_RULES)
