@@ -23,8 +23,8 @@ from deckframe.llm.saved import saved
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
-# Words of one shard; its arrays take about 60 bytes each.
-SHARD_WORDS = 1 << 22
+# Words of one shard; counting them takes about 100 bytes each.
+SHARD_WORDS = 1 << 20
 # Bits that remember frequent phrases (16 MB).  More phrases than bits only make counting slower.
 FILTER_BITS = 1 << 27
 SALTS = 32
