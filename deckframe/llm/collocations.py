@@ -8,6 +8,7 @@ corpus are counted at all.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
 
@@ -27,7 +28,9 @@ TOP = 2000
 SHARD_WORDS = 1 << 20
 # Bits that remember frequent phrases (16 MB).  More phrases than bits only make counting slower.
 FILTER_BITS = 1 << 27
-SALTS = 32
+# Phrases that a task sums before it hands them on.
+SUMMED_PHRASES = 500_000
+SALTS = 8
 
 
 def _index(depth: int):
@@ -68,26 +71,37 @@ def _test(bits: np.ndarray):
     return frequent
 
 
-def _counts(length: int, shared):
+def _counts(shortest: int, longest: int, shared):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, index in _indexes(batches):
-            _, n, hashes = next(islice(index.levels(_test(shared.value)), length - 1, None))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64))],
-                                             names=["phrase", "n"])
+            for _, n, hashes in islice(index.levels(_test(shared.value)), shortest - 1, longest):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64))],
+                                                 names=["phrase", "n"])
     return counted
 
 
 def _named(max_words: int, shared):
+    def batch_of(found: Counter) -> pa.RecordBatch:
+        langs, lengths, phrases = zip(*found) if found else ((), (), ())
+        batch = pa.RecordBatch.from_pydict({
+            "lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.string()),
+            "length": pa.array(lengths, pa.int32()), "n": pa.array(found.values(), pa.int64())})
+        found.clear()
+        return batch
+
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = _test(shared.value)
+        found: Counter = Counter()  # sums the shards of a task
         for lang, index in _indexes(batches):
-            frequent = _test(shared.value)
             for length, (rows, n, hashes) in enumerate(islice(index.levels(frequent), max_words), 1):
                 if length < max_words:
                     passed = frequent(hashes)
                     rows, n = rows[passed], n[passed]
-                yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang] * len(rows), pa.string()), "phrase": pa.array(index.phrases(rows, length), pa.string()),
-                    "length": pa.array([length] * len(rows), pa.int32()), "n": pa.array(n.astype(np.int64))})
+                for phrase, times in zip(index.phrases(rows, length), n.tolist()):
+                    found[lang, length, phrase] += times
+            if len(found) >= SUMMED_PHRASES:
+                yield batch_of(found)
+        yield batch_of(found)
     return named
 
 
@@ -118,8 +132,9 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                    "phrase_shards")
     indexes = shards.select("lang", "words", "preceding")
     bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    for length in range(1, max_words):
-        counts = indexes.mapInArrow(_counts(length, spark.sparkContext.broadcast(bits)), "phrase long, n long")
+    # Words and pairs are counted together, since most words are frequent in a large corpus.
+    for shortest, longest in [(1, 2), *((n, n) for n in range(3, max_words))]:
+        counts = indexes.mapInArrow(_counts(shortest, longest, spark.sparkContext.broadcast(bits)), "phrase long, n long")
         _remember(bits, counts.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
     phrases = (indexes.mapInArrow(_named(max_words, spark.sparkContext.broadcast(bits)),
                                   "lang string, phrase string, length int, n long")

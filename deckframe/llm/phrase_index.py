@@ -10,7 +10,6 @@ and its parts by preceding word are the intervals of phrases one word longer.
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,8 +21,9 @@ import xxhash
 from deckframe.llm.shingles import mix
 
 # Punctuation and line breaks end a piece; phrases lie within pieces.
-_BREAK = re.compile(rb"[.,;:!?\n\v\f\r]+")
+_BREAKS = b".,;:!?\n\v\f\r"
 _END = b"."
+_LOWER = bytes(_END[0] if c in _BREAKS else c for c in bytes(range(256)).lower())
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,8 +46,8 @@ class ShardText:
 
     def add(self, text: str) -> None:
         # Bytes know only ASCII letters and ASCII white space.
-        data = text.encode("utf-8", "surrogatepass").lower()
-        self._ids.extend(map(self._numbers.__getitem__, _BREAK.sub(b" . ", data).split()))
+        data = text.encode("utf-8", "surrogatepass").translate(_LOWER).replace(_END, b" . ")
+        self._ids.extend(map(self._numbers.__getitem__, data.split()))
         self._ids.append(0)
 
     def words(self) -> list[bytes]:
@@ -77,28 +77,36 @@ class PhraseIndex:
         self._next = _stable_order(preceding)  # the row of the place one word later
         self._first = preceding[self._next]
         start = xxhash.xxh3_64_intdigest(seed.encode("utf-8", "surrogatepass"))
-        hashes = np.array([xxhash.xxh3_64_intdigest(w, start) for w in words], dtype=np.uint64)
-        self._hashes = hashes[self._first]
+        self._hashes = np.array([xxhash.xxh3_64_intdigest(w, start) for w in words], dtype=np.uint64)
 
     def levels(self, frequent) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For phrases of 1, 2, 3 ... words: first rows, counts and hashes of their intervals.
 
-        ``frequent(hashes)`` says which phrases may be frequent.  A longer
-        phrase is left out unless both phrases one word shorter pass.
+        ``frequent(hashes)`` says which phrases may be frequent.  A phrase of
+        three words or more is left out unless both phrases one word shorter pass.
         """
-        new_word = np.concatenate(([True], self._first[1:] != self._first[:-1]))
-        new, inside, hashes = new_word, self._first != 0, self._hashes
-        while True:
+        rows = np.flatnonzero(self._first)
+        words = self._first[rows]
+        own = self._hashes[words]
+        new = np.diff(words, prepend=0) != 0
+        hashes = np.zeros(len(self._first), dtype=np.uint64)
+        for length in count(1):
             starts = np.flatnonzero(new)
-            counts = np.diff(starts, append=len(new))
-            wanted = inside[starts]
-            starts, counts = starts[wanted], counts[wanted]
-            yield starts, counts, hashes[starts]
-            inside = inside & frequent(hashes)
-            inside &= inside[self._next]
-            interval = np.cumsum(new)[self._next]
-            new = new_word | np.concatenate(([True], interval[1:] != interval[:-1]))
-            hashes = mix(hashes[self._next] * _STEP + self._hashes)
+            counts = np.diff(starts, append=len(rows))
+            yield rows[starts], counts, own[starts]
+            interval = np.zeros(len(self._first), dtype=np.int32)  # 0 where no wanted phrase begins
+            interval[rows] = np.cumsum(new)
+            hashes[rows] = own
+            if length > 1:
+                passed = np.repeat(frequent(own[starts]), counts)
+                interval[rows[~passed]] = 0
+                rows = rows[passed]
+            after = self._next[rows]
+            longer = interval[after] > 0
+            rows, after = rows[longer], after[longer]
+            words = self._first[rows]
+            new = (np.diff(words, prepend=0) != 0) | (np.diff(interval[after], prepend=0) != 0)
+            own = mix(hashes[after] * _STEP + self._hashes[words])
 
     def phrases(self, rows: np.ndarray, length: int) -> list[str]:
         """The ``length`` words that follow each of ``rows``, joined by spaces."""
