@@ -8,7 +8,7 @@ corpus are counted at all.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -29,7 +29,7 @@ SHARD_WORDS = 1 << 20
 # Bits that remember frequent phrases (16 MB).  More phrases than bits only make counting slower.
 FILTER_BITS = 1 << 27
 # Phrases that a task sums before it hands them on.
-SUMMED_PHRASES = 500_000
+SUMMED_PHRASES = 150_000
 SALTS = 8
 
 
@@ -81,27 +81,27 @@ def _counts(shortest: int, longest: int, shared):
 
 
 def _named(max_words: int, shared):
-    def batch_of(found: Counter) -> pa.RecordBatch:
-        langs, lengths, phrases = zip(*found) if found else ((), (), ())
-        batch = pa.RecordBatch.from_pydict({
-            "lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.string()),
-            "length": pa.array(lengths, pa.int32()), "n": pa.array(found.values(), pa.int64())})
-        found.clear()
-        return batch
-
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = _test(shared.value)
-        found: Counter = Counter()  # sums the shards of a task
+        found: defaultdict[tuple[str, int], Counter] = defaultdict(Counter)  # sums the shards of a task
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            while found:
+                (lang, length), counts = found.popitem()
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([lang] * len(counts), pa.string()), "phrase": pa.array(counts, pa.string()),
+                    "length": pa.array([length] * len(counts), pa.int32()), "n": pa.array(counts.values(), pa.int64())})
+
         for lang, index in _indexes(batches):
             for length, (rows, n, hashes) in enumerate(islice(index.levels(frequent), max_words), 1):
                 if length < max_words:
                     passed = frequent(hashes)
                     rows, n = rows[passed], n[passed]
                 for phrase, times in zip(index.phrases(rows, length), n.tolist()):
-                    found[lang, length, phrase] += times
-            if len(found) >= SUMMED_PHRASES:
-                yield batch_of(found)
-        yield batch_of(found)
+                    found[lang, length][phrase] += times
+            if sum(map(len, found.values())) >= SUMMED_PHRASES:
+                yield from summed()
+        yield from summed()
     return named
 
 

@@ -74,7 +74,7 @@ class PhraseIndex:
 
     def __init__(self, words: list[bytes], preceding: np.ndarray, seed: str):
         self._words = words
-        self._next = _stable_order(preceding)  # the row of the place one word later
+        self._next = _stable_order(preceding).astype(np.int32)  # the row of the place one word later
         self._first = preceding[self._next]
         start = xxhash.xxh3_64_intdigest(seed.encode("utf-8", "surrogatepass"))
         self._hashes = np.array([xxhash.xxh3_64_intdigest(w, start) for w in words], dtype=np.uint64)
