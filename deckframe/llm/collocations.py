@@ -3,13 +3,14 @@
 Every shard of texts gets an index that lists its phrases with their counts,
 and the counts are summed across shards.  Most phrases are rare, so this goes
 level by level: only phrases whose shorter parts are frequent in the whole
-corpus are counted at all.
+corpus are counted at all.  Shards report hashes, and one shard that has a
+frequent phrase then names it.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from deckframe.config import ensure_checkpoint_dir
 from deckframe.llm.phrase_index import PhraseIndex, ShardText
 from deckframe.llm.saved import saved
+from deckframe.llm.shingles import mix
 
 MAX_WORDS = 5
 MIN_COUNT = 100
@@ -28,8 +30,8 @@ TOP = 2000
 SHARD_WORDS = 1 << 20
 # Bits that remember frequent phrases (16 MB).  More phrases than bits only make counting slower.
 FILTER_BITS = 1 << 27
-# Phrases that a task sums before it hands them on.
-SUMMED_PHRASES = 150_000
+# Bits of a shard's number: Spark's row numbers of up to a million partitions.
+SHARD_BITS = 53
 SALTS = 8
 
 
@@ -43,6 +45,7 @@ def _index(depth: int):
                 yield pa.RecordBatch.from_pydict({
                     "lang": pa.array([lang]), "n": pa.array([int(np.count_nonzero(before))], pa.int64()),
                     "words": pa.array([shard.words()], pa.list_(pa.binary())),
+                    "hashes": pa.array([shard.hashes(lang).view(np.int64)], pa.list_(pa.int64())),
                     "preceding": pa.ListArray.from_arrays(np.array([0, len(before)], np.int32), before)})
             shards.clear()
 
@@ -55,12 +58,16 @@ def _index(depth: int):
     return index
 
 
-def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, PhraseIndex]]:
+def _indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[PhraseIndex, dict[str, pa.Scalar]]]:
+    """The index of each shard, and the row it comes from."""
     for batch in batches:
         for i in range(batch.num_rows):
-            lang = batch.column("lang")[i].as_py()
-            yield lang, PhraseIndex(batch.column("words")[i].as_py(),
-                                    batch.column("preceding")[i].values.to_numpy(), lang)
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            yield PhraseIndex(row["preceding"].values.to_numpy(), _unsigned(row["hashes"])), row
+
+
+def _unsigned(values: pa.Scalar) -> np.ndarray:
+    return values.values.to_numpy().view(np.uint64)
 
 
 def _test(bits: np.ndarray):
@@ -73,35 +80,29 @@ def _test(bits: np.ndarray):
 
 def _counts(shortest: int, longest: int, shared):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, index in _indexes(batches):
-            for _, n, hashes in islice(index.levels(_test(shared.value)), shortest - 1, longest):
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64))],
-                                                 names=["phrase", "n"])
+        for index, row in _indexes(batches):
+            shard = np.uint64(row["shard"].as_py())
+            for _, n, hashes in islice(index.levels(_test(shared.value), shortest - 1), shortest - 1, longest):
+                # The least of these numbers picks one of the shards that have a phrase, evenly.
+                chance = mix(hashes ^ shard) >> np.uint64(54) << np.uint64(SHARD_BITS)
+                yield pa.RecordBatch.from_pydict({"phrase": pa.array(hashes.view(np.int64)), "n": pa.array(n.astype(np.int64)),
+                                                  "pick": pa.array((chance | shard).view(np.int64))})
     return counted
 
 
 def _named(max_words: int, shared):
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = _test(shared.value)
-        found: defaultdict[tuple[str, int], Counter] = defaultdict(Counter)  # sums the shards of a task
-
-        def summed() -> Iterator[pa.RecordBatch]:
-            while found:
-                (lang, length), counts = found.popitem()
+        for index, row in _indexes(batches):
+            wanted, totals = _unsigned(row["wanted"]), row["totals"].values.to_numpy()
+            order = np.argsort(wanted)
+            wanted, totals, words = wanted[order], totals[order], row["words"].as_py()
+            for length, (rows, _, hashes) in enumerate(islice(index.levels(_test(shared.value), max_words), max_words), 1):
+                place = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+                asked = wanted[place] == hashes
+                phrases = index.phrases(words, rows[asked], length)
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang] * len(counts), pa.string()), "phrase": pa.array(counts, pa.string()),
-                    "length": pa.array([length] * len(counts), pa.int32()), "n": pa.array(counts.values(), pa.int64())})
-
-        for lang, index in _indexes(batches):
-            for length, (rows, n, hashes) in enumerate(islice(index.levels(frequent), max_words), 1):
-                if length < max_words:
-                    passed = frequent(hashes)
-                    rows, n = rows[passed], n[passed]
-                for phrase, times in zip(index.phrases(rows, length), n.tolist()):
-                    found[lang, length][phrase] += times
-            if sum(map(len, found.values())) >= SUMMED_PHRASES:
-                yield from summed()
-        yield from summed()
+                    "lang": pa.array([row["lang"].as_py()] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()),
+                    "length": pa.array([length] * len(phrases), pa.int32()), "n": pa.array(totals[place[asked]])})
     return named
 
 
@@ -124,21 +125,32 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     least ``min_count`` times within pieces, overlaps included.  The second has
     ``lang, total``, the number of all words.  A null language is ``und``, and null
     texts are empty.  Other columns are ignored, and repeated rows count again.
+
+    Phrases are summed by 64-bit hashes: among 10**10 different phrases, the count of one is
+    too high with a chance of one in a billion.
     """
     spark = docs.sparkSession
     shards = saved(docs.where(F.col(text_col).isNotNull())
                    .select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.col(text_col).cast("string"))
-                   .mapInArrow(_index(max_words), "lang string, n long, words array<binary>, preceding array<int>"),
-                   "phrase_shards")
-    indexes = shards.select("lang", "words", "preceding")
+                   .mapInArrow(_index(max_words), "lang string, n long, words array<binary>, hashes array<long>, preceding array<int>")
+                   .withColumn("shard", F.monotonically_increasing_id()), "phrase_shards")
     bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    frequent = []
     # Words and pairs are counted together, since most words are frequent in a large corpus.
-    for shortest, longest in [(1, 2), *((n, n) for n in range(3, max_words))]:
-        counts = indexes.mapInArrow(_counts(shortest, longest, spark.sparkContext.broadcast(bits)), "phrase long, n long")
-        _remember(bits, counts.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    phrases = (indexes.mapInArrow(_named(max_words, spark.sparkContext.broadcast(bits)),
-                                  "lang string, phrase string, length int, n long")
-               .groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    # Few phrases remain after three words.
+    for shortest, longest in ((1, 2), (3, 3), (4, max_words)):
+        if shortest <= max_words:
+            counts = (shards.select("shard", "hashes", "preceding")
+                      .mapInArrow(_counts(shortest, min(longest, max_words), spark.sparkContext.broadcast(bits)),
+                                  "phrase long, n long, pick long"))
+            frequent.append(saved(counts.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("pick").alias("pick"))
+                                  .where(F.col("n") >= min_count), "frequent_phrases"))
+            _remember(bits, frequent[-1])
+    asked = (reduce(DataFrame.union, frequent).groupBy(F.expr(f"pick & {(1 << SHARD_BITS) - 1}").alias("shard"))
+             .agg(F.collect_list(F.struct("phrase", "n")).alias("asked"))
+             .select("shard", F.col("asked.phrase").alias("wanted"), F.col("asked.n").alias("totals")))
+    phrases = (shards.drop("n").join(asked, "shard")
+               .mapInArrow(_named(max_words, spark.sparkContext.broadcast(bits)), "lang string, phrase string, length int, n long"))
     return phrases, shards.groupBy("lang").agg(F.sum("n").alias("total"))
 
 

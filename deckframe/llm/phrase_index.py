@@ -53,6 +53,11 @@ class ShardText:
     def words(self) -> list[bytes]:
         return list(self._numbers)
 
+    def hashes(self, seed: str) -> np.ndarray:
+        """A hash of each word, the same in all shards; ``seed`` tells languages apart."""
+        start = xxhash.xxh3_64_intdigest(seed.encode("utf-8", "surrogatepass"))
+        return np.array([xxhash.xxh3_64_intdigest(w, start) for w in self._numbers], dtype=np.uint64)
+
     def preceding(self, depth: int) -> np.ndarray:
         """The word before each place, places sorted by the ``depth`` words that follow."""
         ids = np.frombuffer(self._ids, dtype=np.int32)
@@ -67,23 +72,20 @@ class ShardText:
 class PhraseIndex:
     """Finds the phrases of a shard and their counts, level by level.
 
-    ``words`` are the shard's words by number, the first one ending pieces, and
-    ``preceding`` is the transform.  ``seed`` tells languages apart in hashes,
-    which are the same in all shards.
+    ``preceding`` is the transform, and ``hashes`` are those of the shard's
+    words by number, of which the first ends pieces.
     """
 
-    def __init__(self, words: list[bytes], preceding: np.ndarray, seed: str):
-        self._words = words
+    def __init__(self, preceding: np.ndarray, hashes: np.ndarray):
         self._next = _stable_order(preceding).astype(np.int32)  # the row of the place one word later
         self._first = preceding[self._next]
-        start = xxhash.xxh3_64_intdigest(seed.encode("utf-8", "surrogatepass"))
-        self._hashes = np.array([xxhash.xxh3_64_intdigest(w, start) for w in words], dtype=np.uint64)
+        self._hashes = hashes
 
-    def levels(self, frequent) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def levels(self, frequent, counted: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For phrases of 1, 2, 3 ... words: first rows, counts and hashes of their intervals.
 
-        ``frequent(hashes)`` says which phrases may be frequent.  A phrase of
-        three words or more is left out unless both phrases one word shorter pass.
+        ``frequent(hashes)`` says which phrases of 2 to ``counted`` words may be
+        frequent.  Longer phrases are left out if one of those within them is not.
         """
         rows = np.flatnonzero(self._first)
         words = self._first[rows]
@@ -97,7 +99,7 @@ class PhraseIndex:
             interval = np.zeros(len(self._first), dtype=np.int32)  # 0 where no wanted phrase begins
             interval[rows] = np.cumsum(new)
             hashes[rows] = own
-            if length > 1:
+            if 1 < length <= counted:
                 passed = np.repeat(frequent(own[starts]), counts)
                 interval[rows[~passed]] = 0
                 rows = rows[passed]
@@ -108,10 +110,10 @@ class PhraseIndex:
             new = (np.diff(words, prepend=0) != 0) | (np.diff(interval[after], prepend=0) != 0)
             own = mix(hashes[after] * _STEP + self._hashes[words])
 
-    def phrases(self, rows: np.ndarray, length: int) -> list[str]:
-        """The ``length`` words that follow each of ``rows``, joined by spaces."""
+    def phrases(self, words: list[bytes], rows: np.ndarray, length: int) -> list[str]:
+        """The ``length`` words that follow each of ``rows``, joined by spaces; ``words`` has them by number."""
         columns = []
         for _ in range(length):
-            columns.append([self._words[i] for i in self._first[rows].tolist()])
+            columns.append([words[i] for i in self._first[rows].tolist()])
             rows = self._next[rows]
-        return [b" ".join(words).decode("utf-8", "surrogatepass") for words in zip(*columns)]
+        return [b" ".join(parts).decode("utf-8", "surrogatepass") for parts in zip(*columns)]
