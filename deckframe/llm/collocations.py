@@ -27,7 +27,7 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 # Words of one shard; counting them takes about 100 bytes each.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 # Bits that remember frequent phrases (16 MB).  More phrases than bits only make counting slower.
 FILTER_BITS = 1 << 27
 # Bits of a shard's number: Spark's row numbers of up to a million partitions.
