@@ -28,8 +28,8 @@ MIN_COUNT = 100
 TOP = 2000
 # Words of one shard; counting them takes about 100 bytes each.
 SHARD_WORDS = 1 << 19
-# Bits that remember frequent phrases (16 MB).  More phrases than bits only make counting slower.
-FILTER_BITS = 1 << 27
+# Bits that remember frequent phrases (4 MB).  More phrases than bits only make counting slower.
+FILTER_BITS = 1 << 25
 # Bits of a shard's number: Spark's row numbers of up to a million partitions.
 SHARD_BITS = 53
 SALTS = 8
@@ -50,8 +50,8 @@ def _index(depth: int):
             shards.clear()
 
         for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                shards.setdefault(lang, ShardText()).add(text)
+            for lang, text in zip(*batch.columns):
+                shards.setdefault(lang.as_py(), ShardText()).add(text.as_py())
                 if sum(map(len, shards.values())) >= SHARD_WORDS:
                     yield from finished()
         yield from finished()
@@ -140,11 +140,12 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     # Few phrases remain after three words.
     for shortest, longest in ((1, 2), (3, 3), (4, max_words)):
         if shortest <= max_words:
+            shared = spark.sparkContext.broadcast(bits)
             counts = (shards.select("shard", "hashes", "preceding")
-                      .mapInArrow(_counts(shortest, min(longest, max_words), spark.sparkContext.broadcast(bits)),
-                                  "phrase long, n long, pick long"))
+                      .mapInArrow(_counts(shortest, min(longest, max_words), shared), "phrase long, n long, pick long"))
             frequent.append(saved(counts.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("pick").alias("pick"))
                                   .where(F.col("n") >= min_count), "frequent_phrases"))
+            shared.unpersist()
             _remember(bits, frequent[-1])
     asked = (reduce(DataFrame.union, frequent).groupBy(F.expr(f"pick & {(1 << SHARD_BITS) - 1}").alias("shard"))
              .agg(F.collect_list(F.struct("phrase", "n")).alias("asked"))
