@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckframe.config import DEFAULT_AS_OF, run_dir
 from deckframe.operators import analysis as a
-from deckframe.operators import profiles, publish
+from deckframe.operators import profiles, publish, reposts, text_lists
+from deckframe.operators.resolve import build_alias_table
 from deckframe.operators import similarity as s
 from deckframe.sources.tables import open_tables
 
@@ -31,6 +32,15 @@ def tfidf_neighbors(spark: SparkSession, tables_dir: str, k: int = 5, max_df: fl
     return s.tfidf_neighbors(open_tables(spark, tables_dir).deck_cards, k, max_df)
 
 
+def match_reposts(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Posted text lists that repeat a stored deck, and which one."""
+    t = open_tables(spark, tables_dir)
+    aliases = build_alias_table(t.card_catalog)
+    list_cards = text_lists.resolved_lines(text_lists.read_lines(t.text_lists), aliases)
+    return reposts.match_reposts(t.text_lists, list_cards, t.decks, reposts.with_resolved_ids(t.deck_cards, aliases),
+                                 threshold)
+
+
 def deck_rule_violations(spark: SparkSession, tables_dir: str, size: int = 100,
                          exempt: list[str] | None = None) -> DataFrame:
     """Decks of the wrong size or with non-exempt repeated cards."""

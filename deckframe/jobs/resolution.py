@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckframe.config import DEFAULT_AS_OF, DEFAULT_BUILT_AT, DEFAULT_RUN_AT, run_dir
+from deckframe.operators import name_review
 from deckframe.operators import resolve as r
 from deckframe.operators.queries import corpus_stats
 from deckframe.sources.catalog import read_card_catalog as _read_catalog
@@ -49,6 +50,13 @@ def merge_unmapped(spark: SparkSession, tables_dir: str, run_at=DEFAULT_RUN_AT)
     return r.merge_unmapped(t.unmapped_cards, r.misses_by_name(t.deck_cards, res), run_at)
 
 
+def review_unmapped_names(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
+    """Names that no alias matches, with the catalog name that each may misspell."""
+    t = open_tables(spark, tables_dir)
+    return name_review.review_unmapped_names(t.unmapped_cards, t.deck_cards, r.build_alias_table(t.card_catalog),
+                                             max_distance)
+
+
 def _ingestion_log_row(spark, logs: DataFrame, source: str, operation: str, status: str,
                        decks: int, cards: int, errors: int, run_at) -> DataFrame:
     new_id = logs.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id"))
