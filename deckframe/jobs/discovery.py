@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckframe.config import DEFAULT_FETCH_RUN_START, DEFAULT_RUN_AT, ensure_checkpoint_dir, run_dir
+from deckframe.functions.rows import side_by_side
 from deckframe.operators import frontier as fr
 from deckframe.operators.parse import parse_archidekt
 from deckframe.operators import sinks
@@ -20,9 +21,10 @@ def read_seed_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sf.read_seed_list(open_tables(spark, tables_dir).saved_files)
 
 
-def read_discovery_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One record per readable discovery file."""
-    records, _skipped = sf.read_discovery_files(open_tables(spark, tables_dir).saved_files)
+def read_discovery_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One record per readable discovery file; skipped files are written with the reason."""
+    records, skipped = sf.read_discovery_files(open_tables(spark, tables_dir).saved_files)
+    skipped.write.mode("overwrite").parquet(f"{out_dir or run_dir(spark, 'read_discovery_files')}/skipped_files")
     return records.select("source_file", "commander", "deck_ids", "deck_count", "error")
 
 
@@ -167,11 +169,11 @@ def moxfield_discovery(spark: SparkSession, tables_dir: str, max_terms: int = 3,
     ids.write.mode("overwrite").parquet(f"{out}/discovered_ids")
     ids = spark.read.parquet(f"{out}/discovered_ids")
     from deckframe.operators.merge import log_rows
-    runs = ids.agg(F.count(F.lit(1)).alias("decks_processed")).select(
+    runs = side_by_side(ids.agg(F.count("*").alias("decks_processed")), fr.throttled_searches(t.deck_responses)).select(
         F.lit("moxfield").alias("source_name"), F.lit("discovery").alias("operation"),
         F.lit("success").alias("status"), "decks_processed",
         F.lit(0).cast("bigint").alias("cards_processed"), F.lit(0).cast("bigint").alias("errors_count"),
-        F.lit(0).cast("bigint").alias("http_429_count"), F.lit(run_at).cast("timestamp").alias("created_at"))
+        "http_429_count", F.lit(run_at).cast("timestamp").alias("created_at"))
     log_rows(t.ingestion_logs, runs).write.mode("overwrite").parquet(f"{out}/ingestion_logs")
     return ids
 

@@ -148,8 +148,9 @@ def skip_fetched(frontier: DataFrame, envelopes: DataFrame, retry_failed: bool =
 def fetch_summary(frontier: DataFrame, envelopes: DataFrame, run_start) -> DataFrame:
     """Processed, successful, failed, skipped and missing ids of one fetch run.
 
-    Skipped ids had an envelope before ``run_start``; the others count by the
-    envelopes written since (an unparsable one counts as failed).
+    Every row of the slice is processed, so an id that it holds twice counts
+    twice.  Skipped ids had an envelope before ``run_start``; the others count by
+    the envelopes written since (an unparsable one counts as failed).
     """
     start = F.lit(run_start).cast("timestamp")
     env = envelopes.select(F.col("path_deck_id").alias("deck_id"), "written_at",
@@ -158,13 +159,13 @@ def fetch_summary(frontier: DataFrame, envelopes: DataFrame, run_start) -> DataF
         F.count_if(F.col("written_at") < start).alias("before"),
         F.count_if((F.col("written_at") >= start) & F.col("ok")).alias("ok_after"),
         F.count_if(F.col("written_at") >= start).alias("after"))
-    ids = frontier.select("deck_id").distinct().join(per_id, "deck_id", "left")
+    ids = frontier.select("deck_id").join(per_id, "deck_id", "left")
     state = (F.when(F.col("before") > 0, F.lit("skipped"))
              .when(F.col("ok_after") > 0, F.lit("successful"))
              .when(F.col("after") > 0, F.lit("failed")).otherwise(F.lit("missing")))
     s = ids.withColumn("state", state)
     return s.agg(
-        F.count_if(F.col("state").isin("successful", "failed")).alias("processed"),
+        F.count("*").alias("processed"),
         F.count_if(F.col("state") == "successful").alias("successful"),
         F.count_if(F.col("state") == "failed").alias("failed"),
         F.count_if(F.col("state") == "skipped").alias("skipped"),
@@ -311,3 +312,10 @@ def discovery_backlog(records: DataFrame, decks: DataFrame, source_id: int = 1)
     return missing.groupBy("deck_id").agg(
         F.array_sort(F.collect_set("commander")).alias("commanders"),
         F.countDistinct("source_file").alias("files"))
+
+
+def throttled_searches(responses: DataFrame) -> DataFrame:
+    """One row: how many search requests to the second site it refused as too frequent."""
+    return (responses.where((F.col("source_name") == "moxfield") & (F.col("http_status") == 429)
+                            & F.col("kind").isin("search_json", "browse_html"))
+            .agg(F.count_distinct("seq").alias("http_429_count")))

@@ -13,10 +13,12 @@ reason ``malformed`` instead of being silently dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckframe.functions.jsonx import has_key, is_nonempty_object, is_object, json_text, wrong_text
+from deckframe.functions.jsonx import has_key, is_nonempty_object, is_object, wrong_text
 from deckframe.functions.once import evaluated_once
 from deckframe.operators.extract import embedded_deck
 from deckframe.sources.responses import ok_status
@@ -27,17 +29,18 @@ MOXFIELD_URL = "https://www.decks-b.example/decks/{id}"
 CARD_TYPE = "struct<name:string,qty:int,zone:string,oracle_id:string>"
 CARDS_TYPE = f"array<{CARD_TYPE}>"
 
+# Text fields are read as variants, because a number in their place would be turned into text.
 ARCHIDEKT_SCHEMA = (
     "id BIGINT, name VARIANT, owner STRUCT<username: VARIANT>, featured BOOLEAN, private BOOLEAN, "
-    "viewCount BIGINT, createdAt STRING, updatedAt STRING, "
-    "cards ARRAY<STRUCT<quantity: INT, categories: ARRAY<STRING>, "
-    "card: STRUCT<name: STRING, oracleId: STRING>>>, _corrupt_record STRING")
+    "viewCount BIGINT, createdAt VARIANT, updatedAt VARIANT, "
+    "cards ARRAY<STRUCT<quantity: INT, categories: ARRAY<VARIANT>, "
+    "card: STRUCT<name: VARIANT, oracleId: VARIANT>>>, _corrupt_record STRING")
 
-_BOARD = "MAP<STRING, STRUCT<quantity: INT, card: STRUCT<name: STRING, oracleId: STRING>>>"
+_BOARD = "MAP<STRING, STRUCT<quantity: INT, card: STRUCT<name: VARIANT, oracleId: VARIANT>>>"
 MOXFIELD_SCHEMA = (
-    "name VARIANT, format VARIANT, description STRING, visibility STRING, "
+    "name VARIANT, format VARIANT, description VARIANT, visibility VARIANT, "
     "createdByUser STRUCT<userName: VARIANT>, likeCount BIGINT, viewCount BIGINT, "
-    f"createdAtUtc STRING, lastUpdatedAtUtc STRING, commanders {_BOARD}, mainboard {_BOARD}, "
+    f"createdAtUtc VARIANT, lastUpdatedAtUtc VARIANT, commanders {_BOARD}, mainboard {_BOARD}, "
     "_corrupt_record STRING")
 
 _JSON_OPTS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
@@ -51,6 +54,18 @@ def _url(template: str, deck_id: Column) -> Column:
     return F.replace(F.lit(template), F.lit("{id}"), deck_id)
 
 
+def _any_wrong_text(*values: Column) -> Column:
+    return reduce(lambda a, b: a | b, map(wrong_text, values))
+
+
+def _wrong_card(card: Column) -> Column:
+    return _any_wrong_text(card["card"]["name"], card["card"]["oracleId"])
+
+
+def _holds(items: Column, test) -> Column:
+    return F.coalesce(F.exists(items, test), F.lit(False))
+
+
 def _when_ok(ok: Column, value: Column) -> Column:
     return F.when(ok, value)
 
@@ -67,33 +82,34 @@ def parse_archidekt(docs: DataFrame, url_template: str = ARCHIDEKT_URL,
     d = F.col("_d")
     parsed = evaluated_once(docs, "_d", F.when(is_object(F.col("deck_json")),
                                             F.from_json("deck_json", ARCHIDEKT_SCHEMA, _JSON_OPTS)))
-    reason = (F.when(d.isNull() | d["_corrupt_record"].isNotNull() | wrong_text(d["name"])
-                     | wrong_text(d["owner"]["username"]), F.lit("malformed"))
+    wrong = (_any_wrong_text(d["name"], d["owner"]["username"], d["createdAt"], d["updatedAt"])
+             | _holds(d["cards"], lambda c: _wrong_card(c) | _holds(c["categories"], wrong_text)))
+    reason = (F.when(d.isNull() | d["_corrupt_record"].isNotNull() | wrong, F.lit("malformed"))
               .when(d["id"].isNull(), F.lit("missing_id")))
     ok = reason.isNull()
     deck_id = d["id"].cast("string")
     cards = F.transform(
         F.filter(d["cards"], lambda c: c.isNotNull()),
         lambda c: F.struct(
-            F.coalesce(c["card"]["name"], F.lit("")).alias("name"),
+            F.coalesce(_text(c["card"]["name"]), F.lit("")).alias("name"),
             F.coalesce(c["quantity"], F.lit(1)).alias("qty"),
-            F.when(F.coalesce(F.exists(c["categories"], lambda x: x.isin("Commander", "commander")),
-                              F.lit(False)), F.lit("command")).otherwise(F.lit("main")).alias("zone"),
-            F.nullif(c["card"]["oracleId"], F.lit("")).alias("oracle_id"),
+            F.when(_holds(c["categories"], lambda x: _text(x).isin("Commander", "commander")),
+                   F.lit("command")).otherwise(F.lit("main")).alias("zone"),
+            F.nullif(_text(c["card"]["oracleId"]), F.lit("")).alias("oracle_id"),
         )).cast(CARDS_TYPE)
     extra = F.to_json(F.struct(
         d["id"].alias("archidekt_id"),
         F.coalesce(d["featured"], F.lit(False)).alias("featured"),
         F.coalesce(d["private"], F.lit(True)).alias("private"),
         F.coalesce(d["viewCount"], F.lit(0)).alias("views"),
-        d["createdAt"].alias("created_at"),
-        d["updatedAt"].alias("updated_at"),
+        _text(d["createdAt"]).alias("created_at"),
+        _text(d["updatedAt"]).alias("updated_at"),
     ), _KEEP_NULLS)
     out = parsed.withColumn("_reason", reason).withColumn("_ok", ok).select(
         F.lit("archidekt").alias("source_name"), "seq", F.col("idx").cast("int").alias("idx"),
         _when_ok(F.col("_ok"), deck_id).alias("source_deck_id"),
-        _when_ok(F.col("_ok"), F.coalesce(json_text(d["name"]), F.lit(""))).alias("title"),
-        _when_ok(F.col("_ok"), F.coalesce(json_text(d["owner"]["username"]), F.lit(""))).alias("author"),
+        _when_ok(F.col("_ok"), F.coalesce(_text(d["name"]), F.lit(""))).alias("title"),
+        _when_ok(F.col("_ok"), F.coalesce(_text(d["owner"]["username"]), F.lit(""))).alias("author"),
         _when_ok(F.col("_ok"), _url(url_template, deck_id)).alias("url"),
         _when_ok(F.col("_ok"), F.lit("Commander")).alias("format"),
         _when_ok(F.col("_ok"), cards).alias("cards"),
@@ -120,42 +136,40 @@ def parse_moxfield(docs: DataFrame, url_template: str = MOXFIELD_URL) -> DataFra
     parsed = evaluated_once(docs, "_d", F.when(is_object(F.col("deck_json")),
                                             F.from_json("deck_json", MOXFIELD_SCHEMA, _JSON_OPTS)))
     reason = F.when(d.isNull() | d["_corrupt_record"].isNotNull()
-                    | ~is_nonempty_object(F.col("deck_json")) | wrong_text(d["name"]) | wrong_text(d["format"])
-                    | wrong_text(d["createdByUser"]["userName"]), F.lit("malformed"))
+                    | ~is_nonempty_object(F.col("deck_json"))
+                    | _any_wrong_text(*(d[f] for f in ("name", "format", "description", "visibility", "createdAtUtc",
+                                                       "lastUpdatedAtUtc")), d["createdByUser"]["userName"])
+                    | _holds(F.map_values(d["mainboard"]), _wrong_card)
+                    | _holds(F.map_values(d["commanders"]), _wrong_card), F.lit("malformed"))
     deck_id = F.col("deck_id")
 
-    def board(col: Column) -> Column:
-        return F.filter(F.map_values(F.coalesce(col, F.create_map().cast(_BOARD.replace(" ", "")))),
-                        lambda v: v.isNotNull())
-
-    main = F.transform(board(d["mainboard"]), lambda v: F.struct(
-        F.coalesce(v["card"]["name"], F.lit("")).alias("name"),
-        F.coalesce(v["quantity"], F.lit(1)).alias("qty"),
-        F.lit("main").alias("zone"),
-        v["card"]["oracleId"].alias("oracle_id")))
-    command = F.transform(board(d["commanders"]), lambda v: F.struct(
-        F.coalesce(v["card"]["name"], F.lit("")).alias("name"),
-        F.lit(1).alias("qty"),
-        F.lit("command").alias("zone"),
-        v["card"]["oracleId"].alias("oracle_id")))
-    cards = F.concat(main, command).cast(CARDS_TYPE)
+    def board(name: str, qty, zone: str) -> Column:
+        entries = F.filter(F.map_values(d[name]), lambda v: v.isNotNull())
+        return F.coalesce(F.transform(entries, lambda v: F.struct(
+            F.coalesce(_text(v["card"]["name"]), F.lit("")).alias("name"),
+            qty(v).alias("qty"), F.lit(zone).alias("zone"),
+            _text(v["card"]["oracleId"]).alias("oracle_id"))).cast(CARDS_TYPE), F.array().cast(CARDS_TYPE))
+
+    main = board("mainboard", lambda v: F.coalesce(v["quantity"], F.lit(1)), "main")
+    command = board("commanders", lambda v: F.lit(1), "command")
+    cards = F.concat(main, command)
     extra = F.to_json(F.struct(
         deck_id.alias("moxfield_id"),
-        F.coalesce(d["description"], F.lit("")).alias("description"),
-        F.coalesce(d["visibility"], F.lit("public")).alias("visibility"),
+        F.coalesce(_text(d["description"]), F.lit("")).alias("description"),
+        F.coalesce(_text(d["visibility"]), F.lit("public")).alias("visibility"),
         F.coalesce(d["likeCount"], F.lit(0)).alias("likes"),
         F.coalesce(d["viewCount"], F.lit(0)).alias("views"),
-        d["createdAtUtc"].alias("created_at"),
-        d["lastUpdatedAtUtc"].alias("updated_at"),
+        _text(d["createdAtUtc"]).alias("created_at"),
+        _text(d["lastUpdatedAtUtc"]).alias("updated_at"),
     ), _KEEP_NULLS)
     ok = F.col("_reason").isNull()
     return parsed.withColumn("_reason", reason).select(
         F.lit("moxfield").alias("source_name"), "seq", F.lit(0).alias("idx"),
         _when_ok(ok, deck_id).alias("source_deck_id"),
-        _when_ok(ok, F.coalesce(json_text(d["name"]), F.lit(""))).alias("title"),
-        _when_ok(ok, F.coalesce(json_text(d["createdByUser"]["userName"]), F.lit(""))).alias("author"),
+        _when_ok(ok, F.coalesce(_text(d["name"]), F.lit(""))).alias("title"),
+        _when_ok(ok, F.coalesce(_text(d["createdByUser"]["userName"]), F.lit(""))).alias("author"),
         _when_ok(ok, _url(url_template, deck_id)).alias("url"),
-        _when_ok(ok, F.coalesce(json_text(d["format"]), F.lit("commander"))).alias("format"),
+        _when_ok(ok, F.coalesce(_text(d["format"]), F.lit("commander"))).alias("format"),
         _when_ok(ok, cards).alias("cards"),
         _when_ok(ok, F.size(command)).alias("commander_count"),
         _when_ok(ok, extra).alias("extra"),

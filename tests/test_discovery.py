@@ -95,3 +95,16 @@ def test_slice_and_skip_fetched(spark):
     assert [r["deck_id"] for r in fr.skip_fetched(sliced, env).collect()] == ["3"]
     assert sorted(r["deck_id"] for r in fr.skip_fetched(sliced, env, retry_failed=True).collect()) == ["2", "3"]
     assert fr.slice_frontier(ids, 0, 0).count() == 5
+
+
+def test_fetch_summary_counts_every_row_of_the_slice(spark):
+    import datetime as dt
+    start = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    old, new = start - dt.timedelta(days=1), start
+    envelopes = spark.createDataFrame(
+        [("1", old, True), ("1", new, True), ("2", new, True), ("2", new, False), ("3", new, None), ("9", new, True)],
+        "path_deck_id string, written_at timestamp, success boolean")
+    ids = ["1", "2", "2", "3", "4", "1"]
+    frontier = spark.createDataFrame(list(enumerate(ids)), "pos long, deck_id string")
+    assert tuple(fr.fetch_summary(frontier, envelopes, start).first()) == (6, 2, 1, 2, 1)
+    assert tuple(fr.fetch_summary(frontier.limit(0), envelopes, start).first()) == (0, 0, 0, 0, 0)

@@ -190,3 +190,28 @@ def test_anchor_ids_on_tags_without_href_and_very_long_tags(spark):
     html = f'<a name="top"><a data-x={"y" * 100_000} href="/decks/5/a">'
     r = responses(spark, [response(1, "search_html", html, term="T", pos=0, page=1)])
     assert [row["deck_id"] for row in x.extract_anchor_ids(r).collect()] == ["5"]
+
+
+def test_wrong_types_inside_cards_reject_the_deck(spark):
+    import datetime as dt
+    at = dt.datetime(2024, 3, 1)
+    good = card("Bog", categories=["Land"])
+    bad_cards = [dict(good, card={"name": 5}), dict(good, card={"name": "Bog", "oracleId": 7}), dict(good, categories=[1]),
+                 dict(good, quantity="two"), "Bog"]
+    decks = [archidekt_deck(1, [good, None, dict(good, card=None)]), *(archidekt_deck(1, [good, c]) for c in bad_cards),
+             archidekt_deck(1, [good], createdAt=3), archidekt_deck(1, [good], owner=None, createdAt=None)]
+    docs = spark.createDataFrame([(i, 0, json.dumps(d), at) for i, d in enumerate(decks)],
+                                 "seq long, idx int, deck_json string, fetched_at timestamp")
+    got = {r["seq"]: r for r in p.parse_archidekt(docs).collect()}
+    assert [i for i in got if got[i]["reject_reason"] is None] == [0, 7]
+    assert [tuple(c) for c in got[0]["cards"]] == [("Bog", 1, "main", "o-Bog"), ("", 1, "main", None)]
+
+    mox = [moxfield_deck([("Bog", 2)], ["Esk"]), moxfield_deck([("Bog", 2)], ["Esk"], description=1)]
+    for board in ("mainboard", "commanders"):
+        mox.append(moxfield_deck([("Bog", 2)], ["Esk"]))
+        mox[-1][board]["X"] = {"quantity": 1, "card": {"name": "X", "oracleId": 7}}
+    docs = spark.createDataFrame([(i, "d", json.dumps(d), at) for i, d in enumerate(mox)],
+                                 "seq long, deck_id string, deck_json string, fetched_at timestamp")
+    got = {r["seq"]: r for r in p.parse_moxfield(docs).collect()}
+    assert [got[i]["reject_reason"] for i in range(4)] == [None] + ["malformed"] * 3
+    assert [tuple(c) for c in got[0]["cards"]] == [("Bog", 2, "main", "o-Bog"), ("Esk", 1, "command", "o-Esk")]
