@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -24,15 +25,13 @@ from pyspark.sql import types as T
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
-# Words whose ids a worker remembers, and tokens that leave it in one batch.
-REMEMBERED_WORDS = 1_200_000
-BATCH_TOKENS = 1 << 20
+# Characters of the words whose ids a worker remembers, and of the texts that it encodes at a time.
+REMEMBERED_CHARS = 10_000_000
+GROUP_CHARS = 1 << 20
 
 _CHUNK = re.compile(r"[^ \t\n\r\f\v]+")
-# Letters whose lower case depends on their place or is more than one character.
-_SPECIAL_CASE = re.compile("[\u03a3\u0130]")
-# A comma or full stop between a letter and a space is a token of its own.
-_STOP = re.compile(r"(?<=[^\W\d_])([.,])(?=\s|$)")
+# White space for Python only.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 def default_tokenizer() -> str:
@@ -49,6 +48,16 @@ def _with_room(values: np.ndarray, size: int) -> np.ndarray:
     return larger
 
 
+def _lowered(text: str) -> str:
+    """``text`` in the lower case that the tokenizer gives it, wherever it is cut afterwards."""
+    # A sigma's lower case would depend on its place.
+    return text.lower() if text.isascii() else normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+
+
+def _chunks(text: str) -> list[str]:
+    return _CHUNK.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
+
+
 class Encoder:
     """Token ids of texts.
 
@@ -60,11 +69,12 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         probe = "It's One,\ttwo  THREE.\n"
-        apart = _CHUNK.findall(_STOP.sub(r" \1", probe.lower()))
+        apart = probe.lower().replace(",", " ,").replace(".", " .").split()
         self._drops_spaces = self._encode([probe])[0] == sum(self._encode(apart), [])
         self._forget()
 
     def _forget(self) -> None:
+        self._held = 0
         self._place: dict[str, int] = {}
         self._ids = np.empty(1 << 16, dtype=np.int32)
         self._ends = np.zeros(1 << 16, dtype=np.int64)  # of each word's ids, after a leading 0
@@ -73,33 +83,46 @@ class Encoder:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        found = self._encode(words)
+        """Remember the ids of new words; a comma or full stop after a letter is a token of its own."""
+        stopped = [w for w in words if w[-1] in ",." and w[-2:-1].isalpha()]
+        plain = [w for w in words if not (w[-1] in ",." and w[-2:-1].isalpha())]
+        parts = dict.fromkeys(chain(plain, (w[:-1] for w in stopped), ",."))
+        self._remember(asked := [w for w in parts if w not in self._place], self._encode(asked))
+        self._remember(stopped, [self._known(w[:-1]) + self._known(w[-1]) for w in stopped])
+
+    def _known(self, word: str) -> list[int]:
+        place = self._place[word]
+        return self._ids[self._ends[place]:self._ends[place + 1]].tolist()
+
+    def _remember(self, words: list[str], found: list[list[int]]) -> None:
         known = len(self._place)
-        ends = self._ends[known] + np.cumsum([len(x) for x in found])
-        self._ids = _with_room(self._ids, int(ends[-1]))
-        self._ids[self._ends[known]:ends[-1]] = list(chain.from_iterable(found))
+        ends = self._ends[known] + np.cumsum([len(x) for x in found], dtype=np.int64)
+        last = int(ends[-1]) if words else 0
+        self._ids = _with_room(self._ids, last)
+        self._ids[self._ends[known]:last] = list(chain.from_iterable(found))
         self._ends = _with_room(self._ends, known + len(words) + 1)
         self._ends[known + 1:known + len(words) + 1] = ends
         self._place.update(zip(words, range(known, known + len(words))))
+        self._held += sum(map(len, words))
 
-    def ids(self, text: str | None) -> np.ndarray:
-        """The ids of one text, without special tokens."""
+    def ids(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, without special tokens, and how many each text has."""
         if not self._drops_spaces:
-            return np.array(self._encode([text or ""])[0], dtype=np.int32)
-        text = text or ""
-        if text.isascii() or not _SPECIAL_CASE.search(text):
-            text = text.lower()
-        words = _CHUNK.findall(_STOP.sub(r" \1", text))
-        if len(self._place) > REMEMBERED_WORDS:
+            found = self._encode(list(texts))
+            return np.array(list(chain.from_iterable(found)), dtype=np.int32), np.array([len(x) for x in found], dtype=np.int64)
+        if self._held > REMEMBERED_CHARS:
             self._forget()
-        new = list(dict.fromkeys(w for w in words if w not in self._place))
+        texts = [_chunks(_lowered(text)) for text in texts]
+        words = list(chain.from_iterable(texts))
+        new = [w for w in dict.fromkeys(words) if w not in self._place]
         if new:
             self._learn(new)
         at = np.fromiter(map(self._place.__getitem__, words), dtype=np.int64, count=len(words))
         starts, lengths = self._ends[at], self._ends[at + 1] - self._ends[at]
         total = np.cumsum(lengths)
         shift = np.repeat(starts - total + lengths, lengths)
-        return self._ids[shift + np.arange(len(shift))]
+        before = np.concatenate(([0], total))[np.cumsum([0] + [len(text) for text in texts])]
+        return self._ids[shift + np.arange(len(shift))], np.diff(before)
 
 
 @lru_cache(maxsize=1)
@@ -115,36 +138,39 @@ def piece_lengths(tokens: int, sequence_tokens: int = SEQUENCE_TOKENS) -> list[i
             + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1])
 
 
-def _checksums(ids: np.ndarray, lengths: list[int]) -> list[int]:
-    data, ends = ids.astype("<u4").tobytes(), np.cumsum([0] + lengths) * 4
-    return [crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+def _checksums(ids: np.ndarray, lengths: np.ndarray) -> list[int]:
+    data, ends = ids.astype("<u4").data.cast("B"), (np.cumsum(lengths) * 4).tolist()
+    return [crc32(data[a:b]) for a, b in zip([0, *ends], ends)]
+
+
+def _groups(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The first row and the texts of each group of about ``GROUP_CHARS`` characters; null is empty."""
+    group, held = [], 0
+    for row, text in enumerate(texts):
+        group.append(text.as_py() or "")
+        held += len(group[-1])
+        if held >= GROUP_CHARS or row == len(texts) - 1:
+            yield row + 1 - len(group), group
+            group, held = [], 0
 
 
 def _cut(tokenizer: str, sequence_tokens: int, end_id: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).ids
         for batch in batches:
-            rows, starts, lengths, totals, ids, held = [], [], [], [], [], 0
-            for row, text in enumerate(batch.column(1)):
-                own = np.append(encode(text.as_py()), np.int32(end_id))
-                pieces = piece_lengths(len(own), sequence_tokens)
-                rows += [row] * len(pieces)
-                starts += np.cumsum([0] + pieces[:-1]).tolist()
-                lengths += pieces
-                totals += [len(own)] * len(pieces)
-                ids.append(own)
-                held += len(own)
-                if held >= BATCH_TOKENS or row == batch.num_rows - 1:
-                    flat = np.concatenate(ids)
-                    columns = {"id": batch.column(0).take(pa.array(rows))}
-                    columns |= {name: pa.array(values, pa.int64()) for name, values in (
-                        ("start", starts), ("length", lengths), ("doc_tokens", totals),
-                        ("ids_crc32", _checksums(flat, lengths)))}
-                    if with_ids:
-                        columns["ids"] = pa.ListArray.from_arrays(
-                            np.cumsum([0] + lengths, dtype=np.int32), flat)
-                    yield pa.RecordBatch.from_pydict(columns)
-                    rows, starts, lengths, totals, ids, held = [], [], [], [], [], 0
+            for first, texts in _groups(batch.column(1)):
+                flat, counts = encode(texts)
+                flat, totals = np.insert(flat, np.cumsum(counts), end_id), counts + 1
+                pieces = [piece_lengths(n, sequence_tokens) for n in totals.tolist()]
+                lengths = np.array(list(chain.from_iterable(pieces)), dtype=np.int64)
+                rows = np.repeat(np.arange(len(texts)), [len(p) for p in pieces])
+                places = np.cumsum(lengths) - lengths
+                columns = {"id": batch.column(0).take(pa.array(first + rows)),
+                           "start": pa.array(places - (np.cumsum(totals) - totals)[rows]), "length": pa.array(lengths),
+                           "doc_tokens": pa.array(totals[rows]), "ids_crc32": pa.array(_checksums(flat, lengths), pa.int64())}
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(np.append(places, len(flat)).astype(np.int32), flat)
+                yield pa.RecordBatch.from_pydict(columns)
     return cut
 
 

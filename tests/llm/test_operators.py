@@ -114,7 +114,7 @@ def test_toxicity_learns_insults_but_not_identity_terms(spark):
 
 def test_packing_keeps_every_id_once(spark):
     from tokenizers import Tokenizer
-    rows = [(1, "Hello, World. It's ΑΣ!\tİ x² 42., end"), (2, None), (3, ""), (4, prose(1, 3000)), (4, prose(1, 3000))]
+    rows = [(1, "Hello, World. It's ΑΣ, !\tİ x² 42., end TARİHİ, ΑΣ. क़, \x1c."), (2, None), (3, ""), (4, prose(1, 3000)), (4, prose(1, 3000))]
     plain = Tokenizer.from_file(packing.default_tokenizer())
     pieces = packing.pack_documents(docs(spark, rows)).collect()
     assert len({p["sequence_id"] for p in pieces}) == len(pieces)
