@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 from unicodedata import normalize
 from zlib import crc32
 
@@ -70,40 +71,44 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         probe = "It's One,\ttwo  THREE.\n"
         apart = probe.lower().replace(",", " ,").replace(".", " .").split()
-        self._drops_spaces = self._encode([probe])[0] == sum(self._encode(apart), [])
+        whole = self._encode([probe])[0]
+        direct = [piece.id for word in ("one", "two", "three") for piece in self._tokenizer.model.tokenize(word)]
+        self._drops_spaces = whole == sum(self._encode(apart), []) and set(direct) <= set(whole)
+        self._stops = {stop: self._encode([stop])[0] for stop in ",."}
         self._forget()
 
     def _forget(self) -> None:
-        self._held = 0
-        self._place: dict[str, int] = {}
+        self._held = self._known = 0  # characters, and words with ids
+        self._place = defaultdict(count().__next__)  # numbers words as they come
         self._ids = np.empty(1 << 16, dtype=np.int32)
         self._ends = np.zeros(1 << 16, dtype=np.int64)  # of each word's ids, after a leading 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words; a comma or full stop after a letter is a token of its own."""
-        stopped = [w for w in words if w[-1] in ",." and w[-2:-1].isalpha()]
-        plain = [w for w in words if not (w[-1] in ",." and w[-2:-1].isalpha())]
-        parts = dict.fromkeys(chain(plain, (w[:-1] for w in stopped), ",."))
-        self._remember(asked := [w for w in parts if w not in self._place], self._encode(asked))
-        self._remember(stopped, [self._known(w[:-1]) + self._known(w[-1]) for w in stopped])
-
-    def _known(self, word: str) -> list[int]:
-        place = self._place[word]
-        return self._ids[self._ends[place]:self._ends[place + 1]].tolist()
-
-    def _remember(self, words: list[str], found: list[list[int]]) -> None:
-        known = len(self._place)
-        ends = self._ends[known] + np.cumsum([len(x) for x in found], dtype=np.int64)
-        last = int(ends[-1]) if words else 0
-        self._ids = _with_room(self._ids, last)
-        self._ids[self._ends[known]:last] = list(chain.from_iterable(found))
-        self._ends = _with_room(self._ends, known + len(words) + 1)
-        self._ends[known + 1:known + len(words) + 1] = ends
-        self._place.update(zip(words, range(known, known + len(words))))
-        self._held += sum(map(len, words))
+    def _learn(self) -> None:
+        """Store the ids of the words numbered since the last call.
+
+        A comma or full stop after a letter is a token of its own, so such
+        words get the ids of the word before it and of the stop.
+        """
+        new = list(islice(reversed(self._place), len(self._place) - self._known))[::-1]
+        stopped = [w[-1] in ",." and w[-2:-1].isalpha() for w in new]
+        plain = dict.fromkeys(w[:-1] if s else w for w, s in zip(new, stopped))
+        # Words of ASCII letters are one piece as they stand, so the model can have them directly.
+        pieces = self._tokenizer.model.tokenize
+        found = {w: [piece.id for piece in pieces(w)] for w in plain if w.isascii() and w.isalpha()}
+        others = [w for w in plain if w not in found]
+        found.update(zip(others, self._encode(others)))
+        ids = [found[w[:-1]] + self._stops[w[-1]] if s else found[w] for w, s in zip(new, stopped)]
+        total = self._known + len(new)
+        ends = self._ends[self._known] + np.cumsum([len(x) for x in ids], dtype=np.int64)
+        self._ids = _with_room(self._ids, int(ends[-1]))
+        self._ids[self._ends[self._known]:ends[-1]] = np.fromiter(chain.from_iterable(ids), dtype=np.int32)
+        self._ends = _with_room(self._ends, total + 1)
+        self._ends[self._known + 1:total + 1] = ends
+        self._held += sum(map(len, new))
+        self._known = total
 
     def ids(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, without special tokens, and how many each text has."""
@@ -113,11 +118,9 @@ class Encoder:
         if self._held > REMEMBERED_CHARS:
             self._forget()
         texts = [_chunks(_lowered(text)) for text in texts]
-        words = list(chain.from_iterable(texts))
-        new = [w for w in dict.fromkeys(words) if w not in self._place]
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self._place.__getitem__, words), dtype=np.int64, count=len(words))
+        at = np.fromiter(map(self._place.__getitem__, chain.from_iterable(texts)), dtype=np.int64)
+        if len(self._place) > self._known:
+            self._learn()
         starts, lengths = self._ends[at], self._ends[at + 1] - self._ends[at]
         total = np.cumsum(lengths)
         shift = np.repeat(starts - total + lengths, lengths)
