@@ -31,6 +31,8 @@ REMEMBERED_CHARS = 10_000_000
 GROUP_CHARS = 1 << 20
 
 _CHUNK = re.compile(r"[^ \t\n\r\f\v]+")
+# Byte-level models spell bytes that Latin-1 cannot print with the letters from U+0100 on.
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 # White space for Python only.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -72,8 +74,8 @@ class Encoder:
         probe = "It's One,\ttwo  THREE.\n"
         apart = probe.lower().replace(",", " ,").replace(".", " .").split()
         whole = self._encode([probe])[0]
-        direct = [piece.id for word in ("one", "two", "three") for piece in self._tokenizer.model.tokenize(word)]
-        self._drops_spaces = whole == sum(self._encode(apart), []) and set(direct) <= set(whole)
+        self._drops_spaces = (whole == sum(self._encode(apart), [])
+                              and self._encode(["été"])[0] == self._word("été"))
         self._stops = {stop: self._encode([stop])[0] for stop in ",."}
         self._forget()
 
@@ -86,6 +88,10 @@ class Encoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word(self, letters: str) -> list[int]:
+        spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return [piece.id for piece in self._tokenizer.model.tokenize(spelled)]
+
     def _learn(self) -> None:
         """Store the ids of the words numbered since the last call.
 
@@ -95,9 +101,8 @@ class Encoder:
         new = list(islice(reversed(self._place), len(self._place) - self._known))[::-1]
         stopped = [w[-1] in ",." and w[-2:-1].isalpha() for w in new]
         plain = dict.fromkeys(w[:-1] if s else w for w, s in zip(new, stopped))
-        # Words of ASCII letters are one piece as they stand, so the model can have them directly.
-        pieces = self._tokenizer.model.tokenize
-        found = {w: [piece.id for piece in pieces(w)] for w in plain if w.isascii() and w.isalpha()}
+        # The tokenizer never cuts between letters, so the model can have such words directly.
+        found = {w: self._word(w) for w in plain if w.isalpha()}
         others = [w for w in plain if w not in found]
         found.update(zip(others, self._encode(others)))
         ids = [found[w[:-1]] + self._stops[w[-1]] if s else found[w] for w, s in zip(new, stopped)]
