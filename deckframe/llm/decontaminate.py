@@ -10,6 +10,8 @@ expressions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,28 +27,27 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text.cast("string")), r"[^\p{L}\p{N}]+"), "")
 
 
-def _hashed_shingles(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``words`` replaced by one row per shingle, as ``shingle``.
-
-    Missing words do not change the hash, so a text of fewer words than a
-    shingle has gives the hash of its whole sequence.
-    """
-    places = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
-    window = [F.get("words", F.col("at") + k) for k in range(SHINGLE_WORDS)]
-    return (rows.where(F.size("words") > 0).select("*", F.explode(places).alias("at"))
-            .withColumn("shingle", F.xxhash64(*window)).drop("words", "at"))
+def _hashed_shingles(rows: DataFrame, width: Column) -> DataFrame:
+    """``rows`` with ``words`` replaced by one row per run of ``width`` words, hashed as ``shingle``."""
+    runs = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
+    window = [F.when(width > k, F.get("words", F.col("at") + k)) for k in range(SHINGLE_WORDS)]
+    # Missing words do not change the hash.
+    return rows.select("*", F.explode(runs).alias("at")).withColumn("shingle", F.xxhash64(*window)).drop("words", "at")
 
 
 def item_shingles(items: DataFrame, item_col: str, text_col: str, percent: int) -> DataFrame:
-    """``item, shingle, n_shingles, in_sketch`` for each distinct shingle of each item.
+    """``item, width, shingle, n_shingles, in_sketch`` for each distinct shingle of each item.
+
+    Shingles have five words; an item of fewer words is one shingle of that ``width``.
 
     Items are partitioned by the power of two below their number of shingles.
     In a class of up to ``m`` shingles a document may miss ``m * (100 -
     percent) / 100`` of them, so one more than that many of the smallest
     hashes form the sketch, and a match always hits it.
     """
-    hashed = _hashed_shingles(items.select(F.col(item_col).alias("item"),
-                                           _words(F.col(text_col)).alias("words"))).distinct()
+    words = items.select(F.col(item_col).alias("item"), _words(F.col(text_col)).alias("words")).where(F.size("words") > 0)
+    width = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    hashed = _hashed_shingles(words.withColumn("width", width), F.col("width")).distinct()
     by_item = Window.partitionBy("item")
     largest = F.pow(F.lit(2), F.floor(F.log2("n_shingles")) + 1) - 1
     return (hashed.withColumn("n_shingles", F.count("*").over(by_item))
@@ -64,8 +65,8 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     A document contains an item when it has at least ``percent`` % of the
     item's distinct five-word shingles.  Words are runs of letters and digits
     in lower case, so line breaks and punctuation do not hide a passage.  An
-    item of fewer than five words is one shingle and matches only documents
-    that consist of exactly these words.  Null and empty texts match nothing.
+    item of fewer than five words is found where these words stand together.
+    Null and empty texts match nothing.
 
     Returns ``<id_col>, <item_col>, matched, n_shingles, containment``, one row
     per pair; rows that repeat a document's identifier count as one document.
@@ -73,12 +74,15 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     """
     ensure_checkpoint_dir(docs.sparkSession)
     wanted = item_shingles(items, item_col, item_text_col, percent).checkpoint()
+    # Nearly always five alone.
+    widths = sorted(r["width"] for r in wanted.select("width").distinct().collect()) or [SHINGLE_WORDS]
     if wanted.count() <= MAX_BROADCAST_SHINGLES:
         wanted = F.broadcast(wanted)
     # One explode hands the words on as a column, so the text is split once per document.
     words = docs.select(F.col(id_col).alias("id"),
                         F.explode(F.array(_words(F.col(text_col)))).alias("words"))
-    hits = _hashed_shingles(words).join(wanted, "shingle")
+    shingles = reduce(DataFrame.union, [_hashed_shingles(words, F.lit(w)).withColumn("width", F.lit(w)) for w in widths])
+    hits = shingles.join(wanted, ["width", "shingle"])
     pairs = (hits.groupBy("id", "item", "n_shingles")
              .agg(F.max("in_sketch").alias("candidate"),
                   F.size(F.collect_set("shingle")).cast("long").alias("matched"))
@@ -94,8 +98,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     Rows are told apart by identifier and text, so rows without identifier are
     judged as well.  Takes the parameters of :func:`contained_items`.
     """
-    key = F.struct(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"),
-                   F.xxhash64(text_col).alias("text"))
-    keyed = docs.select(key.alias("row_key"), F.col(text_col).alias("row_text"))
-    found = contained_items(keyed, items, "row_key", "row_text", **params)
-    return docs.join(found.select("row_key").distinct(), key == F.col("row_key"), "left_anti")
+    key = F.struct(F.coalesce(docs[id_col].cast("string"), F.lit("")).alias("id"),
+                   F.xxhash64(docs[text_col]).alias("text"))
+    keyed = docs.select(key.alias("row_key"), docs[text_col].alias("row_text"))
+    found = contained_items(keyed, items, "row_key", "row_text", **params).select("row_key").distinct()
+    return docs.join(found, key == found["row_key"], "left_anti")

@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 # Characters of the words whose ids a worker remembers, and of the texts that it encodes at a time.
-REMEMBERED_CHARS = 10_000_000
+REMEMBERED_CHARS = 20_000_000
 GROUP_CHARS = 1 << 20
 
 _CHUNK = re.compile(r"[^ \t\n\r\f\v]+")

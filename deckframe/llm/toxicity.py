@@ -185,6 +185,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit(rows.column("text").to_pylist(), rows.column("label").to_pylist())
 
 
+def _scored(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf(T.DoubleType())
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(list(shared.value.scores(texts)), dtype="float64")
+
+    return scored(F.col(text_col).cast("string"))
+
+
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
           threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``is_toxic``, from the whole texts.
@@ -192,12 +203,11 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
     Null and empty texts get the score of a text without known words.  Columns
     of ``docs`` with these two names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return (docs.withColumn("toxicity", _scored(docs, model, text_col))
+            .withColumn("is_toxic", F.col("toxicity") >= threshold))
 
-    @F.pandas_udf(T.DoubleType())
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(list(shared.value.scores(texts)), dtype="float64")
 
-    return (docs.withColumn("toxicity", scored(F.col(text_col).cast("string")))
-            .withColumn("is_toxic", F.col("toxicity") >= threshold))
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
+               threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with their columns as they are."""
+    return docs.where(_scored(docs, model, text_col) < threshold)

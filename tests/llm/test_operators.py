@@ -93,9 +93,9 @@ def test_short_items_in_long_documents(spark):
             (2, "Two words!"), (3, "these two words"), (4, None), (5, ""), (None, item),
             (6, " ".join(item.split()[:14]))]
     got = decontaminate.contained_items(docs(spark, rows), items).collect()
-    assert sorted((r["doc_id"] or 0, r["item_id"]) for r in got) == [(0, 1), (1, 1), (2, 2)]
+    assert sorted((r["doc_id"] or 0, r["item_id"]) for r in got) == [(0, 1), (1, 1), (2, 2), (3, 2)]
     kept = decontaminate.drop_contaminated(docs(spark, rows), items)
-    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5, 6] and kept.columns == ["doc_id", "text", "id"]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [4, 5, 6] and kept.columns == ["doc_id", "text", "id"]
 
 
 def test_toxicity_learns_insults_but_not_identity_terms(spark):
