@@ -15,8 +15,7 @@ from deckframe.llm import decontaminate, exact_dedup, near_dedup, packing, toxic
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model fitted on the labelled ones does not call toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    scored = toxicity.score(docs, toxicity.train(docs, labels))
-    return scored.where("not is_toxic").select(*docs.columns)
+    return toxicity.drop_toxic(docs, toxicity.train(docs, labels))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
