@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckframe.config import DEFAULT_AS_OF, run_dir
 from deckframe.operators import analysis as a
-from deckframe.operators import profiles, publish, reposts, text_lists
+from deckframe.operators import history, profiles, publish, recommend, reposts, text_lists
 from deckframe.operators.resolve import build_alias_table
 from deckframe.operators import similarity as s
 from deckframe.sources.tables import open_tables
@@ -32,6 +32,32 @@ def tfidf_neighbors(spark: SparkSession, tables_dir: str, k: int = 5, max_df: fl
     return s.tfidf_neighbors(open_tables(spark, tables_dir).deck_cards, k, max_df)
 
 
+def recommend_cards(spark: SparkSession, tables_dir: str, neighbors: int = 20, n: int = 10) -> DataFrame:
+    """Cards that each deck's nearest decks play and it lacks."""
+    cards = open_tables(spark, tables_dir).deck_cards
+    return recommend.recommend_cards(cards, s.tfidf_neighbors(cards, neighbors), n)
+
+
+def deck_history(spark: SparkSession, tables_dir: str, stored_dir: str | None = None,
+                 out_dir: str | None = None) -> DataFrame:
+    """Which cards every deck held from when to when.
+
+    Writes the history and the ids of the versions in it under ``out_dir``.  With the
+    ``out_dir`` of an earlier run as ``stored_dir``, only decks with new versions are built again.
+    """
+    t = open_tables(spark, tables_dir)
+    out = out_dir or run_dir(spark, "deck_history")
+    aliases = build_alias_table(t.card_catalog)
+    if stored_dir:
+        new = t.deck_versions.join(spark.read.parquet(f"{stored_dir}/loaded_versions"), "version_id", "left_anti")
+        rows = history.extend_history(spark.read.parquet(f"{stored_dir}/history"), t.deck_versions, new, aliases)
+    else:
+        rows = history.deck_history(t.deck_versions, aliases)
+    rows.write.parquet(f"{out}/history")
+    t.deck_versions.select("version_id").write.parquet(f"{out}/loaded_versions")
+    return spark.read.parquet(f"{out}/history")
+
+
 def match_reposts(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Posted text lists that repeat a stored deck, and which one."""
     t = open_tables(spark, tables_dir)
