@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckframe.config import DEFAULT_AS_OF, run_dir
 from deckframe.operators import analysis as a
-from deckframe.operators import history, profiles, publish, recommend, reposts, text_lists
+from deckframe.operators import history, profiles, publish, recommend, reposts, text_lists, themes
 from deckframe.operators.resolve import build_alias_table
 from deckframe.operators import similarity as s
 from deckframe.sources.tables import open_tables
@@ -38,6 +38,13 @@ def recommend_cards(spark: SparkSession, tables_dir: str, neighbors: int = 20, n
     return recommend.recommend_cards(cards, s.tfidf_neighbors(cards, neighbors), n)
 
 
+def deck_themes(spark: SparkSession, tables_dir: str, k: int = 8, out_dir: str | None = None) -> DataFrame:
+    """Each deck's theme; the cards that mark the themes are written as ``themes``."""
+    decks, marking = themes.deck_themes(open_tables(spark, tables_dir).deck_cards, k)
+    marking.write.parquet(f"{out_dir or run_dir(spark, 'deck_themes')}/themes")
+    return decks
+
+
 def deck_history(spark: SparkSession, tables_dir: str, stored_dir: str | None = None,
                  out_dir: str | None = None) -> DataFrame:
     """Which cards every deck held from when to when.
