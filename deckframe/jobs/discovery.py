@@ -10,6 +10,7 @@ from deckframe.functions.rows import side_by_side
 from deckframe.operators import frontier as fr
 from deckframe.operators.parse import parse_archidekt
 from deckframe.operators import sinks
+from deckframe.plans import collection
 from deckframe.sources import saved_files as sf
 from deckframe.sources.tables import open_tables
 
@@ -140,6 +141,15 @@ def fetch_frontier(spark: SparkSession, tables_dir: str, start_from: int = 0,
     return remaining
 
 
+def collection_cycle(spark: SparkSession, tables_dir: str, max_pages: int = 2, run_at=DEFAULT_RUN_AT,
+                     out_dir: str | None = None) -> DataFrame:
+    """Crawl, merge all ids into a manifest and save landed decks; the next run continues from the files written."""
+    ensure_checkpoint_dir(spark)
+    t = open_tables(spark, tables_dir)
+    return collection.run_cycle(t.saved_files, t.deck_responses, MANIFEST_PATH, run_at, max_pages,
+                                out_dir or run_dir(spark, "collection_cycle"))
+
+
 def fetch_summary(spark: SparkSession, tables_dir: str, run_start=DEFAULT_FETCH_RUN_START,
                   start_from: int = 0, max_decks: int | None = None) -> DataFrame:
     """Outcome counts of one fetch run over a frontier slice."""

@@ -59,19 +59,23 @@ def read_discovery_files(saved: DataFrame, folder: str = "discovery/") -> tuple[
     return records, skipped
 
 
-MANIFEST_SCHEMA = "unique_deck_ids ARRAY<STRING>"
+MANIFEST_SCHEMA = "unique_deck_ids ARRAY<STRING>, first_position BIGINT"
 
 
 def read_id_manifest(saved: DataFrame, folder: str = "manifests/",
                      path: str | None = None) -> DataFrame:
-    """Ordered deck ids of saved manifests (``path, pos, deck_id``), either layout."""
+    """Ordered deck ids of saved manifests (``path, pos, deck_id``), either layout.
+
+    The parts of a large manifest lie below its path and say at which position they begin.
+    """
     files = _under(saved, folder)
     if path is not None:
-        files = files.filter(F.col("path") == path)
+        files = files.filter((F.col("path") == path) | F.startswith("path", F.lit(f"{path}/")))
     parsed = files.filter(is_object(F.col("content"))).select(
-        "path", F.from_json("content", MANIFEST_SCHEMA)["unique_deck_ids"].alias("_ids"))
-    return (parsed.select("path", F.posexplode("_ids").alias("pos", "deck_id"))
-            .select("path", F.col("pos").cast("bigint").alias("pos"), "deck_id"))
+        "path", F.from_json("content", MANIFEST_SCHEMA).alias("_m"))
+    first = F.coalesce("_m.first_position", F.lit(0)).cast("bigint")
+    return (parsed.select("path", first.alias("first"), F.posexplode("_m.unique_deck_ids").alias("pos", "deck_id"))
+            .select("path", (F.col("first") + F.col("pos")).alias("pos"), "deck_id"))
 
 
 ENVELOPE_SCHEMA = "deck_id STRING, success BOOLEAN, deck_data STRING, error STRING, fetch_timestamp STRING"
