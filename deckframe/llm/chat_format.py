@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckframe.functions.ordering import with_group_position
@@ -12,26 +12,16 @@ from deckframe.llm.saved import saved
 TURNS_PER_PART = 200
 
 
-def _gathered(rows: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
-    """The turns of each part, and ``conv_id, block, piece, part`` numbering the parts.
-
-    Turn numbers divide a conversation into blocks.  A block in which so many
-    turns share numbers that it exceeds a part is cut into pieces by position.
-    """
-    block = ["conv_id", "block"]
-    sizes = rows.groupBy(*block).agg(F.expr(f"(count(*) - 1) div {turns_per_part}").alias("last"))
-    # Saved, so that Spark knows its size and need not shuffle texts to find the few crowded blocks.
-    crowded = saved(sizes.where("last > 0").select(*block), "crowded_turns")
-    placed = with_group_position(rows.join(crowded, block, "left_semi"), block, ["turn", "role", "text"], "place")
-    pieces = (rows.join(crowded, block, "left_anti").withColumn("piece", F.lit(0).cast("long"))
-              .unionByName(placed.withColumn("piece", F.expr(f"place div {turns_per_part}")).drop("place")))
-    turns = (pieces.groupBy(*block, "piece")
-             .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
-    before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    numbers = (sizes.withColumn("first", F.coalesce(F.sum(F.col("last") + 1).over(before), F.lit(0)))
-               .select(*block, "first", F.explode(F.expr("sequence(0L, last)")).alias("piece"))
-               .select(*block, "piece", (F.col("first") + F.col("piece")).alias("part")))
-    return turns, numbers
+def _gathered(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """``conv_id, part, turns``: conversations whole, and those longer than a part cut by position."""
+    # Saved, so that Spark knows its size and need not shuffle texts to find the few long conversations.
+    long = saved(rows.groupBy("conv_id").agg(F.count("*").alias("n")).where(F.col("n") > turns_per_part).select("conv_id"),
+                 "long_conversations")
+    placed = with_group_position(rows.join(long, "conv_id", "left_semi"), ["conv_id"], ["turn", "role", "text"], "place")
+    parts = (rows.join(long, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
+             .unionByName(placed.withColumn("part", F.expr(f"place div {turns_per_part}")).drop("place")))
+    return (parts.groupBy("conv_id", "part")
+            .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
 
 
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -41,7 +31,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     speaker's own turns are marked ``assistant`` and all others ``user``, with
     the name in front.  ``system`` turns instruct and get no perspective of
     their own.  Null roles count as ``unknown`` and null texts as empty.  Turns
-    follow ``turn`` (null first), then role and text; repeated rows stay.  A
+    follow ``turn`` (null first), then role and text, whatever gaps the numbers have; repeated rows stay.  A
     conversation of system turns only gives no row, and neither do turns
     without ``conv_id``.
 
@@ -53,9 +43,8 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     shuffle and a very long conversation spreads over its parts.
     """
     rows = turns.where("conv_id is not null").select(
-        "conv_id", F.expr(f"coalesce(floor(turn / {turns_per_part}), -9e15)").cast("long").alias("block"), "turn",
+        "conv_id", "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    parts, numbers = _gathered(rows, turns_per_part)
     speakers = rows.where("role <> 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
 
     def said(turn):
@@ -73,7 +62,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
                     'end', done.at + length(t.head) + length(t.text))), done.spans)),
             done -> done.spans)""")
     text = F.expr("array_join(transform(turns, t -> concat(t.head, t.text, '\\n')), '')")
-    return (parts.join(numbers.join(speakers, "conv_id"), ["conv_id", "block", "piece"])
+    return (_gathered(rows, turns_per_part).join(speakers, "conv_id")
             .withColumn("turns", F.transform("turns", said))
             .select("conv_id", "speaker", "part", text.alias("text"), F.size("turns").alias("n_turns"),
                     spans.alias("trained")))

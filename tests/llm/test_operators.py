@@ -185,17 +185,19 @@ def test_every_speaker_becomes_the_assistant(spark):
 
 
 def test_long_conversations_continue_in_parts(spark):
-    # made-up turns: one conversation with gaps, one in which all turns share a number
+    # made-up turns: conversations with gaps, and one in which all turns share a number
     turns = [(1, t, "ann", f"a{t:02}") for t in (0, 1, 5, 6, 7, 30)] + [(2, 3, "bob", f"b{i}") for i in range(7)]
     turns += [(2, None, "eve", "first"), (2, 3, "bob", "b0")]
+    turns += [(3, t, "joe", f"a{i}") for i, t in enumerate((1, 90_000, 1_700_000_000, 1_700_086_400))]
     shown = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
     got = chat_format.rotate_perspectives(shown, turns_per_part=4).orderBy("conv_id", "speaker", "part").collect()
     parts = {}
     for r in got:
         parts.setdefault((r["conv_id"], r["speaker"]), []).append(re.findall(r"[ab]\d+|first", r["text"]))
-    bob = [["first"], ["b0", "b0", "b1", "b2"], ["b3", "b4", "b5", "b6"]]
-    assert parts == {(1, "ann"): [["a00", "a01"], ["a05", "a06", "a07"], ["a30"]], (2, "bob"): bob, (2, "eve"): bob}
-    assert [r["part"] for r in got] == [0, 1, 2] * 3
+    bob = [["first", "b0", "b0", "b1"], ["b2", "b3", "b4", "b5"], ["b6"]]
+    assert parts == {(1, "ann"): [["a00", "a01", "a05", "a06"], ["a07", "a30"]], (2, "bob"): bob, (2, "eve"): bob,
+                     (3, "joe"): [["a0", "a1", "a2", "a3"]]}
+    assert [r["part"] for r in got] == [0, 1, *[0, 1, 2] * 2, 0]
 
 
 def test_licences_come_from_the_nearest_folder(spark):
