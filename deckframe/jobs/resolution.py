@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckframe.config import DEFAULT_AS_OF, DEFAULT_BUILT_AT, DEFAULT_RUN_AT, run_dir
-from deckframe.operators import name_review
+from deckframe.operators import catalog_update, name_review
 from deckframe.operators import resolve as r
 from deckframe.operators.queries import corpus_stats
 from deckframe.sources.catalog import read_card_catalog as _read_catalog
@@ -132,6 +132,26 @@ def catalog_refresh(spark: SparkSession, tables_dir: str, built_at=DEFAULT_BUILT
                     (age > max_age_hours).alias("needs_refresh")))
 
 
+def apply_catalog_update(spark: SparkSession, tables_dir: str, run_at=DEFAULT_RUN_AT,
+                         out_dir: str | None = None) -> DataFrame:
+    """Names that the next card dump resolves differently; writes the card rows with their new ids.
+
+    Lost names are folded into ``unmapped_cards``, with one miss per card row, and
+    cards of the new dump without an id are written as ``rejected_cards``.
+    """
+    t = open_tables(spark, tables_dir)
+    out = out_dir or run_dir(spark, "apply_catalog_update")
+    changes = catalog_update.changed_names(t.deck_cards, r.build_alias_table(t.card_catalog),
+                                           r.build_alias_table(t.card_catalog_update))
+    catalog_update.count_rewrites(t.deck_cards, changes).write.parquet(f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
+    catalog_update.with_new_ids(t.deck_cards, changes).write.parquet(f"{out}/deck_cards")
+    lost = changes.where("change = 'lost'").select("name", F.col("card_rows").alias("misses"))
+    r.merge_unmapped(t.unmapped_cards, lost, run_at).write.parquet(f"{out}/unmapped_cards")
+    _read_catalog(t.card_catalog_update).where("not valid").write.parquet(f"{out}/rejected_cards")
+    return changes
+
+
 def resolver_status(spark: SparkSession, tables_dir: str, built_at=DEFAULT_BUILT_AT,
                     as_of=DEFAULT_AS_OF, max_age_hours: float = REFRESH_HOURS) -> DataFrame:
     """Alias count, build time and refresh flag beside the corpus resolution statistics."""

@@ -10,7 +10,7 @@ TABLE_NAMES = (
     "deck_sources", "card_catalog", "deck_responses", "saved_files", "decks",
     "deck_cards", "deck_commanders", "unmapped_cards", "ingestion_logs",
     "metric_events", "timed_spans", "check_runs", "card_details",
-    "text_lists", "deck_versions",
+    "text_lists", "deck_versions", "card_catalog_update",
 )
 
 
