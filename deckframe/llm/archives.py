@@ -8,6 +8,7 @@ only the byte ranges it needs, so nothing is unpacked.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import zipfile
 import zlib
@@ -180,14 +181,25 @@ def _list_ranges(folder: str):
 
 
 def parse_record(data: bytes) -> tuple[str, str, str | None, str, int, bytes]:
-    """Page, type, page it refers to, digest, full payload length and payload of a record."""
+    """Page, type, page it refers to, digest, full payload length and payload of a record.
+
+    The payload of a response is measured and hashed, and a record whose headers
+    say otherwise raises an error.  A revisit has no payload; its headers describe
+    that of the page it refers to.
+    """
     head, _, block = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     length = int(http.rpartition(b"Content-Length: ")[2])
+    digest = fields["WARC-Payload-Digest"].partition(":")[2]
+    if fields["WARC-Type"] == "response":
+        measured = len(payload), hashlib.sha1(payload).hexdigest()
+        if measured != (length, digest):
+            raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
+        length, digest = measured
     page = lambda name: fields[name][len("<urn:page:"):-1] if name in fields else None
     return (page("WARC-Record-ID"), fields["WARC-Type"], page("WARC-Refers-To"),
-            fields["WARC-Payload-Digest"].partition(":")[2], length, payload)
+            digest, length, payload)
 
 
 def _read_ranges(folder: str, with_payload: bool):

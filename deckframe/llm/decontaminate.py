@@ -76,17 +76,25 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     wanted = item_shingles(items, item_col, item_text_col, percent).checkpoint()
     # Nearly always five alone.
     widths = sorted(r["width"] for r in wanted.select("width").distinct().collect()) or [SHINGLE_WORDS]
-    if wanted.count() <= MAX_BROADCAST_SHINGLES:
-        wanted = F.broadcast(wanted)
-    # One explode hands the words on as a column, so the text is split once per document.
-    words = docs.select(F.col(id_col).alias("id"),
-                        F.explode(F.array(_words(F.col(text_col)))).alias("words"))
-    shingles = reduce(DataFrame.union, [_hashed_shingles(words, F.lit(w)).withColumn("width", F.lit(w)) for w in widths])
-    hits = shingles.join(wanted, ["width", "shingle"])
-    pairs = (hits.groupBy("id", "item", "n_shingles")
-             .agg(F.max("in_sketch").alias("candidate"),
-                  F.size(F.collect_set("shingle")).cast("long").alias("matched"))
-             .where("candidate").where(F.col("matched") * 100 >= F.col("n_shingles") * percent))
+
+    def shared(rows: DataFrame, shingles: DataFrame) -> DataFrame:
+        """The ``shingles`` of items that the texts of ``rows`` hold."""
+        if shingles.count() <= MAX_BROADCAST_SHINGLES:
+            shingles = F.broadcast(shingles)
+        # One explode hands the words on as a column, so the text is split once per document.
+        words = rows.select("id", F.explode(F.array(_words(F.col("text")))).alias("words"))
+        own = (_hashed_shingles(words, F.lit(w)).withColumn("width", F.lit(w)) for w in widths)
+        return reduce(DataFrame.union, own).join(shingles, ["width", "shingle"])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = shared(texts, wanted.where("in_sketch")).select("id", "item").distinct().checkpoint()
+    # Only documents that hold part of a sketch are compared with whole items.
+    holders = found.select(F.col("id").alias("holder")).distinct()
+    candidates = found.select(F.col("id").alias("holder"), F.col("item").alias("held"))
+    hits = (shared(texts.join(holders, F.col("id").eqNullSafe(F.col("holder")), "left_semi"), wanted)
+            .join(candidates, F.col("id").eqNullSafe(F.col("holder")) & F.col("item").eqNullSafe(F.col("held")), "left_semi"))
+    pairs = (hits.groupBy("id", "item", "n_shingles").agg(F.size(F.collect_set("shingle")).cast("long").alias("matched"))
+             .where(F.col("matched") * 100 >= F.col("n_shingles") * percent))
     return pairs.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "matched",
                         "n_shingles", (F.col("matched") / F.col("n_shingles")).alias("containment"))
 

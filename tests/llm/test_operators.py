@@ -152,6 +152,15 @@ def test_archives_round_trip(spark):
         assert got[i]["payload"] == (b"" if i in (1, 2) else payload)
 
 
+def test_a_damaged_payload_is_an_error():
+    # The body and its damage are made up for this test.
+    record = archives._record("1", "u", b"a body", hashlib.sha1(b"a body").hexdigest(), None)
+    assert archives.parse_record(record)[3:] == (hashlib.sha1(b"a body").hexdigest(), 6, b"a body")
+    for damaged in (record.replace(b"a body", b"a bodx"), record.replace(b"Length: 6", b"Length: 7")):
+        with pytest.raises(ValueError, match="damaged payload"):
+            archives.parse_record(damaged)
+
+
 def test_zip64_directory(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)
