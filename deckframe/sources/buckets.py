@@ -45,15 +45,19 @@ class BucketedTables:
     def _pieces(self, table: str) -> DataFrame:
         return self.spark.read.schema(f"{self.schemas[table]}, piece STRING").parquet(f"{self.root}/{table}")
 
-    def read(self, table: str, buckets: list[int] | None = None, up_to: int | None = None) -> DataFrame:
-        """``table``, or some of its buckets, after the last finished load or after load ``up_to``."""
+    def newest(self, up_to: int | None = None) -> dict[int, str]:
+        """Where each bucket lies after the last finished load, or after load ``up_to``."""
         written = self.loads().select("number", "load", F.explode("buckets").alias("bucket"))
         if up_to is not None:
             written = written.where(F.col("number") <= up_to)
-        if buckets is not None:
-            written = written.where(F.col("bucket").isin(buckets))
-        newest = written.groupBy("bucket").agg(F.max_by("load", "number").alias("load")).collect()  # a row per bucket
-        return self._pieces(table).where(F.col("piece").isin([f"{r['load']}_{r['bucket']}" for r in newest])).drop("piece")
+        rows = written.groupBy("bucket").agg(F.max_by("load", "number").alias("load")).collect()  # one per bucket
+        return {r["bucket"]: f"{r['load']}_{r['bucket']}" for r in rows}
+
+    def read(self, table: str, newest: dict[int, str] | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """``table``, or some of its buckets; ``newest`` keeps several reads at one state."""
+        newest = self.newest() if newest is None else newest
+        pieces = [newest[b] for b in (newest if buckets is None else buckets)]
+        return self._pieces(table).where(F.col("piece").isin(pieces)).drop("piece")
 
     def read_added(self, table: str) -> DataFrame:
         """All rows that finished loads added to a table that only grows."""

@@ -103,20 +103,21 @@ def apply_batch(store: BucketedTables, aliases: DataFrame, responses: DataFrame,
     new = (parsed.where("key is not null").join(site, "source_name")
            .withColumn("bucket", store.bucket_of("source_id", "key")).drop("source_id"))
 
-    known = store.read("versions", _buckets(new))
+    newest, stored_state = store.newest(), store.newest(up_to=STORED)
+    known = store.read("versions", newest, _buckets(new))
     unseen = new.join(known, ["source_name", "seq", "idx"], "left_anti")
     deciding = mg.deciding_versions(known.withColumn("is_new", F.lit(False)).unionByName(
         unseen.withColumn("is_new", F.lit(True)))).checkpoint()
     changed = deciding.where("is_new").select("source_name", "key", "bucket").distinct()
     buckets = _buckets(changed)
 
-    before = {name: store.read(name, buckets, up_to=STORED) for name in ("decks", "deck_cards", "deck_commanders")}
-    now = {name: store.read(name, buckets) for name in before}
+    before = {name: store.read(name, stored_state, buckets) for name in ("decks", "deck_cards", "deck_commanders")}
+    now = {name: store.read(name, newest, buckets) for name in before}
     latest = mg.latest_versions(deciding.join(changed, ["source_name", "key"], "left_semi"), sources)
     batch = (mg.resolve_batch(latest, before["decks"])
              .withColumn("id", F.coalesce("stored_id", stable_id(F.col("source_id"), F.col("source_deck_id"))))
              .withColumn("bucket", store.bucket_of("source_id", "source_deck_id")).checkpoint())
-    others = store.read("decks").join(batch, ["source_id", "source_deck_id"], "left_anti")
+    others = store.read("decks", newest).join(batch, ["source_id", "source_deck_id"], "left_anti")
     if not mg.check_new_ids(batch, others).isEmpty():
         raise RuntimeError("new deck ids collide with stored ids; re-run with another id seed")
 
@@ -167,9 +168,10 @@ def stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_at, bu
 
     run_available(stream_table(spark, tables_dir, "deck_responses", max_files_per_trigger), handle,
                   f"{out_dir}/checkpoint")
-    per_deck = store.read("deck_cards").groupBy(F.col("deck_id").alias("id")).agg(
+    newest = store.newest()
+    per_deck = store.read("deck_cards", newest).groupBy(F.col("deck_id").alias("id")).agg(
         F.count(F.lit(1)).alias("card_rows"), F.count("oracle_id").alias("resolved_rows"))
-    return (store.read("decks").join(per_deck, "id", "left")
+    return (store.read("decks", newest).join(per_deck, "id", "left")
             .select("id", "source_id", "source_deck_id",
                     F.coalesce("card_rows", F.lit(0)).cast("bigint").alias("card_rows"),
                     F.coalesce("resolved_rows", F.lit(0)).cast("bigint").alias("resolved_rows"),
