@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckframe.config import ensure_checkpoint_dir
+from deckframe.llm.saved import saved
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -87,8 +88,9 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
         return reduce(DataFrame.union, own).join(shingles, ["width", "shingle"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = shared(texts, wanted.where("in_sketch")).select("id", "item").distinct().checkpoint()
-    # Only documents that hold part of a sketch are compared with whole items.
+    # Only documents that hold part of a sketch are compared with whole items.  Few do, and Spark
+    # sees that from the size of the saved table, so the texts need no shuffle.
+    found = saved(shared(texts, wanted.where("in_sketch")).select("id", "item").distinct(), "leak_candidates")
     holders = found.select(F.col("id").alias("holder")).distinct()
     candidates = found.select(F.col("id").alias("holder"), F.col("item").alias("held"))
     hits = (shared(texts.join(holders, F.col("id").eqNullSafe(F.col("holder")), "left_semi"), wanted)
