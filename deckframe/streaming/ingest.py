@@ -154,6 +154,7 @@ def stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_at, bu
     Returns ``id, source_id, source_deck_id, card_rows, resolved_rows,
     fetched_at`` for every stored deck.  A run on the same ``out_dir`` goes on
     after the last finished batch; a batch that is replayed changes nothing.
+    Read the tables themselves through :func:`open_store` and :func:`unmapped_cards`.
     """
     ensure_checkpoint_dir(spark)
     t = open_tables(spark, tables_dir)
