@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from deckframe.operators import analysis as a
 from deckframe.operators import similarity as s
@@ -131,3 +132,18 @@ def test_rule_violations_and_commander_inference(spark):
 def test_bands_keep_pairs_at_the_threshold(threshold):
     bands, rows = s.band_shape(threshold)
     assert (1 - threshold ** rows) ** bands <= 1e-3
+
+
+def test_sets_that_only_share_a_card_never_become_pairs(spark):
+    """Made-up decks that all hold one card, which is the rarest of each."""
+    rng = random.Random(3)
+    sets = {d: ["shared", *(f"c{(d * 7 + i) % 60}" for i in range(rng.randint(18, 22)))] for d in range(60)}
+    sets[60] = sets[1][:-1]
+    _, classes = s.set_classes(s.deck_card_sets(cards_from_sets(spark, sets)))
+    freq = classes.select(F.explode("cards").alias("card")).distinct().withColumn("df", F.expr("if(card = 'shared', 0, 1)"))
+    for threshold in (0.5, 0.8):
+        prefix = s._rarest(classes, freq, threshold)
+        met = s._meeting(prefix, prefix, threshold).where("ka < kb").distinct()
+        similar = len({tuple(sorted(map(str, p))) for p in brute_pairs(sets, threshold)})
+        found = met.count()
+        assert 0 < similar <= found < 60 * 61 / 2 / 3
