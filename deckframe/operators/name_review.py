@@ -9,15 +9,13 @@ from deckframe.operators.resolve import resolve_names
 
 
 def _with_deletions(keys: DataFrame, most: int) -> DataFrame:
-    """``name_key, variant``: hashes of each key with up to ``most`` characters deleted."""
-    shorter = keys.select("name_key", F.col("name_key").alias("text"))
-    variants = shorter
+    """``id, variant``: hashes of each key, and of the key with up to ``most`` characters deleted."""
+    levels = ["array(name_key)"]
     for _ in range(most):
-        shorter = (shorter.where("text <> ''")
-                   .select("name_key", F.explode(F.expr("""transform(sequence(1, length(text)),
-                       i -> concat(left(text, i - 1), substring(text, i + 1)))""")).alias("text")).distinct())
-        variants = variants.union(shorter)
-    return variants.select("name_key", F.xxhash64("text").alias("variant"))
+        levels.append(f"""array_distinct(flatten(transform(filter({levels[-1]}, t -> t <> ''), t ->
+            transform(sequence(1, length(t)), i -> concat(left(t, i - 1), substring(t, i + 1))))))""")
+    variants = f"transform(concat({', '.join(levels)}), t -> xxhash64(t))"
+    return keys.select(F.xxhash64("name_key").alias("id"), F.explode(F.expr(variants)).alias("variant"))
 
 
 def nearest_aliases(keys: DataFrame, aliases: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -29,13 +27,15 @@ def nearest_aliases(keys: DataFrame, aliases: DataFrame, max_distance: int = 2)
     each can make them equal.  So both sides are indexed under all their
     shortened forms and joined on those, and only pairs that meet are compared.
     """
-    known = _with_deletions(aliases.select("name_key"), max_distance).withColumnRenamed("name_key", "suggestion")
+    keys = keys.select("name_key").distinct()
+    # There are hundreds of forms per name, which the planner does not foresee: neither side may be broadcast.
+    known = _with_deletions(aliases, max_distance).withColumnRenamed("id", "alias_id").hint("merge")
+    met = _with_deletions(keys, max_distance).join(known, "variant").select("id", "alias_id").distinct()
+    named = aliases.select(F.xxhash64("name_key").alias("alias_id"), F.col("name_key").alias("suggestion"), "oracle_id")
     distance = F.levenshtein("name_key", "suggestion")
-    return (_with_deletions(keys.select("name_key").distinct(), max_distance).join(known, "variant")
-            .groupBy("name_key").agg(F.min(F.struct(distance.alias("distance"), "suggestion")).alias("best"))
-            .where(F.col("best.distance") <= max_distance)
-            .select("name_key", F.col("best.suggestion").alias("suggestion"), F.col("best.distance").alias("distance"))
-            .join(aliases.select(F.col("name_key").alias("suggestion"), "oracle_id"), "suggestion"))
+    return (met.join(keys.withColumn("id", F.xxhash64("name_key")), "id").join(named, "alias_id")
+            .groupBy("name_key").agg(F.min(F.struct(distance.alias("distance"), "suggestion", "oracle_id")).alias("best"))
+            .where(F.col("best.distance") <= max_distance).select("name_key", "best.suggestion", "best.oracle_id", "best.distance"))
 
 
 def review_unmapped_names(unmapped: DataFrame, deck_cards: DataFrame, aliases: DataFrame,

@@ -122,3 +122,11 @@ def test_reposts_equal_brute_force(spark):
         spark.createDataFrame([(i, at) for i, (_, at) in lists.items()], "list_id long, posted_at timestamp"), rows(lists, "list_id"),
         spark.createDataFrame([(i, at) for i, (_, at) in decks.items()], "id long, created_at timestamp"), rows(decks, "deck_id"), 0.7)
     assert sorted(map(tuple, got.collect())) == expected and len(expected) > 20
+
+
+def test_shortened_forms_are_never_broadcast(spark):
+    keys = spark.createDataFrame([("ash bo",)], "name_key string")
+    aliases = spark.createDataFrame([("ash bog", "o1")], "name_key string, oracle_id string")
+    plan = name_review.nearest_aliases(keys, aliases)._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "variant" in line and "SortMergeJoin" in line]
+    assert not [line for line in plan.splitlines() if "variant" in line and "BroadcastHashJoin" in line]
