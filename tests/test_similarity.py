@@ -147,3 +147,20 @@ def test_sets_that_only_share_a_card_never_become_pairs(spark):
         similar = len({tuple(sorted(map(str, p))) for p in brute_pairs(sets, threshold)})
         found = met.count()
         assert 0 < similar <= found < 60 * 61 / 2 / 3
+
+
+def test_similar_sets_of_two_tables_equal_brute_force(spark):
+    """Made-up decks and lists that all hold one common card."""
+    rng = random.Random(8)
+    decks = {d: [*v, "shared"] for d, v in planted_sets(seed=2, n=40).items()}
+    lists = {100 + d: v[:-2] + [f"c{rng.randrange(200):03d}"] for d, v in decks.items() if d % 3 == 0 and len(v) > 4}
+    classes = {}
+    for name, sets in (("decks", decks), ("lists", lists)):
+        members, classes[name] = s.set_classes(s.deck_card_sets(cards_from_sets(spark, sets)))
+        classes[name + " keys"] = {r["deck_id"]: bytes(r["set_key"]) for r in members.collect()}
+    for threshold in (0.5, 0.8):
+        want = {(classes["lists keys"][y], classes["decks keys"][x]): v[0]
+                for (x, y), v in brute_pairs(decks | lists, threshold).items() if x < 100 <= y}
+        got = {(bytes(r["ka"]), bytes(r["kb"])): r["shared"]
+               for r in s.similar_sets(classes["lists"], classes["decks"], threshold).collect()}
+        assert got == want and want
