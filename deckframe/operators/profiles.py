@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deckframe.functions.ordering import with_global_position
 from deckframe.functions.skew import salted_join
 
 # Seconds that must lie between two requests to a site; other sites allow one a second.
@@ -53,20 +54,24 @@ def cards_played_together(deck_cards: DataFrame, min_decks: int = 5, min_lift: f
     The lift of a pair is its number of decks over the number expected if both
     cards were spread independently.  A card that more than ``1 / min_lift`` of
     all decks play cannot reach that lift with any partner, so basic lands and
-    other staples leave before pairs are formed, and no pair is missed.
+    other staples leave before pairs are formed, and no pair is missed.  Pairs
+    are shuffled as one number each, made of the cards' places in the order of ids.
     """
     plays = (deck_cards.where("zone = 'main' and oracle_id is not null")
              .select("deck_id", F.col("oracle_id").alias("card")).distinct())
     total = plays.agg(F.count_distinct("deck_id").alias("total"))
     played = (plays.groupBy("card").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_decks)
               .crossJoin(F.broadcast(total)).where(F.col("n") * min_lift <= F.col("total")))
-    able = salted_join(plays, played.select("card"), ["card"], ["deck_id"])
-    one, two = (able.select("deck_id", F.col("card").alias(c)) for c in ("card_a", "card_b"))
-    pairs = (one.join(two, "deck_id").where("card_a < card_b").groupBy("card_a", "card_b")
-             .agg(F.count(F.lit(1)).alias("decks")).where(F.col("decks") >= min_decks))
-    first = played.select(F.col("card").alias("card_a"), F.col("n").alias("n_a"), "total")
-    second = played.select(F.col("card").alias("card_b"), F.col("n").alias("n_b"))
-    return (pairs.join(first, "card_a").join(second, "card_b")
+    played = with_global_position(played, ["card"], "place")
+    able = salted_join(plays, played.select("card", "place"), ["card"], ["deck_id"])
+    one, two = (able.select("deck_id", F.col("place").alias(c)) for c in ("place_a", "place_b"))
+    pairs = (one.join(two, "deck_id").where("place_a < place_b")
+             .groupBy(F.expr("shiftleft(place_a, 32) | place_b").alias("pair"))
+             .agg(F.count(F.lit(1)).alias("decks")).where(F.col("decks") >= min_decks)
+             .select(F.expr("shiftright(pair, 32)").alias("place_a"), F.expr("pair & 4294967295").alias("place_b"), "decks"))
+    first = played.select(F.col("place").alias("place_a"), F.col("card").alias("card_a"), F.col("n").alias("n_a"), "total")
+    second = played.select(F.col("place").alias("place_b"), F.col("card").alias("card_b"), F.col("n").alias("n_b"))
+    return (pairs.join(first, "place_a").join(second, "place_b")
             .select("card_a", "card_b", "decks",
                     (F.col("decks") * F.col("total") / (F.col("n_a") * F.col("n_b"))).alias("lift"))
             .where(F.col("lift") >= min_lift))

@@ -28,6 +28,12 @@ def test_pairs_need_lift_and_decks(spark):
     assert [tuple(r) for r in got] == [("a", "b", 3, 2.0)]
 
 
+def test_pairs_of_cards_are_shuffled_as_numbers(spark):
+    cards = spark.createDataFrame([(1, "a", "main"), (1, "b", "main")], "deck_id long, oracle_id string, zone string")
+    plan = profiles.cards_played_together(cards)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and "hashpartitioning(card_a" not in plan
+
+
 def test_requests_are_compared_across_hours_and_days(spark):
     midnight = dt.datetime(2024, 3, 2, tzinfo=b.UTC)
     times = [(-0.5, 200), (0.499999, 429), (1.499999, 200), (2.4, None)]
