@@ -1,8 +1,8 @@
 """Main text of web pages: markup decides where it can, neighbouring pages where it cannot.
 
 Pages of a host are sorted by URL path and each is aligned with the nearest one.
-Text lines that both share are the site's template.  Lines inside an article
-element are exempt: a site may show one article under several addresses.
+Text lines that both share are the site's template.  Inside an article element
+that holds for links only, since articles may quote each other.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i img kbd mark
 _VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
 _CHROME = frozenset("nav header footer aside form button dialog menu iframe".split())
 _ARTICLE = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id or role that mark parts around the main text.
 _CHROME_WORDS = (r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav\w*|newsletter|notices?|"
                  r"popup|promo|related|share|sidebar|social|sponsor\w*|subscribe|complementary|contentinfo")
@@ -46,23 +47,37 @@ _CHROME_NAME = _named(_CHROME_WORDS + "|header")
 _HOLDERS = frozenset("html body main article".split())
 
 
-def lines_of(html: str | None) -> list[tuple[str, bool]]:
-    """The visible blocks outside menus and the like, each with whether an article holds it."""
-    lines: list[tuple[str, bool]] = []
+def lines_of(html: str | None) -> list[tuple[str, bool, bool]]:
+    """The visible blocks outside menus and the like.
+
+    Each comes with whether an article holds it, and whether it consists of links and is no heading.
+    """
+    lines: list[tuple[str, bool, bool]] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, around the main text, in an article
     parts: list[str] = []
+    in_link = unlinked = False
+
+    def read(part: str) -> None:
+        nonlocal unlinked
+        parts.append(part)
+        unlinked = unlinked or not in_link and bool(part.strip())
 
     def flush() -> None:
+        nonlocal unlinked
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text and not (open_tags and open_tags[-1][1]):
-            lines.append((text, bool(open_tags) and open_tags[-1][2]))
+            lines.append((text, bool(open_tags) and open_tags[-1][2],
+                          not unlinked and not (open_tags and open_tags[-1][0] in _HEADINGS)))
+        unlinked = False
 
     html, at = html or "", 0
     for token in _TOKEN.finditer(html):
-        parts.append(html[at:token.start()])
+        read(html[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
+        if name == "a":
+            in_link = not token[2] and "href" in token[4].lower()
         if name == "br":
             parts.append(" ")
             continue
@@ -84,7 +99,7 @@ def lines_of(html: str | None) -> list[tuple[str, bool]]:
         if name not in _VOID and not token[4].endswith("/"):
             chrome = name in _CHROME and not (name == "header" and inside)
             open_tags.append((name, around or chrome or named, inside or name in _ARTICLE))
-    parts.append(html[at:])
+    read(html[at:])
     flush()
     return lines
 
@@ -94,12 +109,16 @@ def shared_lines(one: list[str], two: list[str]) -> set[int]:
     common = set(one) & set(two)
     a = [i for i, line in enumerate(one) if line in common]
     b = [line for line in two if line in common]
+    # Copies are equal from the start, which needs no table.
+    start = next((i for i, (x, y) in enumerate(zip(a, b)) if one[x] != y), min(len(a), len(b)))
+    found = set(a[:start])
+    a, b = a[start:], b[start:]
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
             best[i][j] = (best[i + 1][j + 1] + 1 if one[a[i]] == b[j]
                           else max(best[i + 1][j], best[i][j + 1]))
-    found, i, j = set(), 0, 0
+    i = j = 0
     while i < len(a) and j < len(b):
         if one[a[i]] == b[j]:
             found.add(a[i])
@@ -111,14 +130,22 @@ def shared_lines(one: list[str], two: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]]) -> str:
-    """The lines that are not the template, which ``neighbour`` shares; a full copy stays whole."""
-    if any(inside for _, inside in lines):
-        lines = [line for line in lines if line[1]]
-        return "\n\n".join(text for text, _ in lines)
-    texts = [text for text, _ in lines]
-    template = shared_lines(texts, [text for text, inside in neighbour if not inside])
-    return "\n\n".join(t for i, t in enumerate(texts) if i not in template or len(template) == len(texts))
+def main_text(lines: list[tuple[str, bool, bool]], neighbour: list[tuple[str, bool, bool]]) -> str:
+    """The lines that are not the template, which ``neighbour`` shares; a full copy stays whole.
+
+    If the page has an article, only its lines count, and only links among them can be template:
+    those to the printed or the next page, say.  If the neighbour has most of its sentences too, it
+    is the same article and tells nothing.
+    """
+    article = any(inside for _, inside, _ in lines)
+    lines = [line for line in lines if line[1] == article]
+    template = shared_lines([line[0] for line in lines], [line[0] for line in neighbour if line[1] == article])
+    same = len(template) == len(lines)
+    if article:
+        sentences = {i for i, (_, _, link) in enumerate(lines) if not link}
+        same = same or 2 * len(template & sentences) > len(sentences)
+        template -= sentences
+    return "\n\n".join(line[0] for i, line in enumerate(lines) if same or i not in template)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

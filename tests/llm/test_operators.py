@@ -185,6 +185,19 @@ def test_page_text_by_markup_and_by_neighbour(spark):
     assert page_text.main_text(page_text.lines_of(rows[1][2]), page_text.lines_of(rows[2][2])) == "first"
 
 
+def test_neighbours_show_the_template_inside_articles(spark):
+    page = ("<nav>Home</nav><article><h2><a href=/w>Weekly</a></h2><p>{}</p><p>As ever, be kind.</p><p>{}</p>"
+            "<div><a href=/print>Print</a> <a href=/mail>Mail</a></div></article>")
+    one, two = page.format("One", "first"), page.format("Two", "second")
+    edited = one.replace("first", "changed")
+    rows = [(1, "http://a/1", one), (2, "http://a/2", two), (3, "http://b/1", one), (4, "http://b/2", edited), (5, "http://c/", one)]
+    got = {r["page_id"]: r["text"].split("\n\n") for r in
+           page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[1] == ["Weekly", "One", "As ever, be kind.", "first"]
+    assert got[2] == ["Weekly", "Two", "As ever, be kind.", "second"]
+    assert got[3] == got[5] == [*got[1], "Print Mail"] and got[4][-2:] == ["changed", "Print Mail"]
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yo"), (1, 3, "ann", None), (2, 0, None, "?")]
     got = chat_format.rotate_perspectives(
