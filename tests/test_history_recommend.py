@@ -68,3 +68,24 @@ def test_recommendations_equal_brute_force(spark):
     got = recommend.recommend_cards(spark.createDataFrame(rows, "deck_id long, oracle_id string, zone string"),
                                     spark.createDataFrame(near, "deck_id long, neighbor_id long"), 3)
     assert sorted(map(tuple, got.collect())) == expected and len(expected) > 15
+
+
+def _shuffled_rows(node):
+    """The most rows that any exchange of an executed plan wrote."""
+    metric = node.metrics().get("shuffleRecordsWritten")
+    children = [node.children().apply(i) for i in range(node.children().size())]
+    return max([metric.get().value() if metric.isDefined() else 0, *map(_shuffled_rows, children)])
+
+
+def test_neighbours_cards_are_not_shuffled_one_by_one(spark):
+    cards = [(d, f"{d}-{i}", "main") for d in range(30) for i in range(20)]
+    near = [(d, e) for d in range(30) for e in range(30) if d != e]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = recommend.recommend_cards(spark.createDataFrame(cards, "deck_id long, oracle_id string, zone string"),
+                                          spark.createDataFrame(near, "deck_id long, neighbor_id long"))
+        assert len(found.collect()) == 300
+        assert _shuffled_rows(found._jdf.queryExecution().executedPlan()) < 2 * len(near)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
