@@ -36,6 +36,11 @@ def _decks_by(asked: DataFrame, decks: DataFrame) -> DataFrame:
             .select("set_key", "posted_at", (F.col("place") - F.col("earlier")).alias("decks")))
 
 
+def _hashed(cards: DataFrame, owner: str) -> DataFrame:
+    """``deck_id, oracle_id`` with 64-bit hashes of the ids, which take a fifth of the room in every later step."""
+    return cards.where("oracle_id is not null").select(F.col(owner).alias("deck_id"), F.xxhash64("oracle_id").alias("oracle_id"))
+
+
 def match_reposts(lists: DataFrame, list_cards: DataFrame, decks: DataFrame, deck_cards: DataFrame,
                   threshold: float = 0.8) -> DataFrame:
     """The stored deck that each posted list most likely repeats.
@@ -46,10 +51,13 @@ def match_reposts(lists: DataFrame, list_cards: DataFrame, decks: DataFrame, dec
     similarity of at least ``threshold`` to its own.  Returns one row per list
     with a candidate: ``list_id, deck_id, shared, jaccard, candidates``, with the most
     similar deck (ties: the earliest, then the lowest id) and the number of candidates.
+
+    Cards are told apart by 64-bit hashes: among a million cards, any two
+    agree with a chance of one in 30 million.
     """
-    list_sets, list_classes = set_classes(deck_card_sets(list_cards.withColumnRenamed("list_id", "deck_id")))
+    list_sets, list_classes = set_classes(deck_card_sets(_hashed(list_cards, "list_id")))
     dated = decks.where("created_at is not null").select(F.col("id").alias("deck_id"), "created_at")
-    deck_sets, deck_classes = set_classes(deck_card_sets(deck_cards.join(dated, "deck_id", "left_semi")))
+    deck_sets, deck_classes = set_classes(deck_card_sets(_hashed(deck_cards, "deck_id").join(dated, "deck_id", "left_semi")))
     stored = deck_sets.join(dated, "deck_id").select("set_key", "deck_id", "created_at")
     first = stored.groupBy("set_key").agg(F.min(F.struct("created_at", "deck_id")).alias("first"))
     posted = (list_sets.withColumnRenamed("deck_id", "list_id").join(lists.select("list_id", "posted_at"), "list_id")

@@ -66,7 +66,9 @@ def resolve_names(names: DataFrame, aliases: DataFrame, overrides: DataFrame | N
                  .alias("probe"))
         for i, (kind, ch) in enumerate(PROBES)
     ])
-    exploded = keyed.select("name", "name_key", F.explode(probes).alias("p")).select(
+    # a character that the key lacks leaves the same key, which is looked up once
+    differing = F.filter(probes, lambda p: (p["priority"] == 0) | (p["probe"] != F.col("name_key")))
+    exploded = keyed.select("name", "name_key", F.explode(differing).alias("p")).select(
         "name", "name_key", "p.priority", "p.match_kind", "p.probe")
     table = aliases.select(F.col("name_key").alias("probe"), "oracle_id")
     hits = exploded.join(table, "probe")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deckframe.operators import analysis as a
+from deckframe.operators import reposts
 from deckframe.operators import similarity as s
 from tests.builders import cards, cards_from_sets
 
@@ -164,3 +165,21 @@ def test_similar_sets_of_two_tables_equal_brute_force(spark):
         got = {(bytes(r["ka"]), bytes(r["kb"])): r["shared"]
                for r in s.similar_sets(classes["lists"], classes["decks"], threshold).collect()}
         assert got == want and want
+
+
+def test_reposts_are_searched_with_numbers_for_cards(spark, monkeypatch):
+    kinds = []
+
+    def seen(sets):
+        kinds.append(dict(sets.dtypes)["cards"])
+        return s.set_classes(sets)
+
+    monkeypatch.setattr(reposts, "set_classes", seen)
+    day = "timestamp'2024-01-0{}'".format
+    found = reposts.match_reposts(
+        spark.sql(f"select 1L list_id, {day(2)} posted_at"),
+        spark.createDataFrame([(1, c) for c in ("a", "b", None)], "list_id long, oracle_id string"),
+        spark.sql(f"select 7L id, {day(1)} created_at"),
+        spark.createDataFrame([(7, c) for c in ("b", "a", None)], "deck_id long, oracle_id string")).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 2, 1.0, 1)]
+    assert kinds == ["array<bigint>"] * 2
