@@ -10,12 +10,13 @@ frequent phrase then names it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckframe.config import ensure_checkpoint_dir
@@ -33,6 +34,24 @@ FILTER_BITS = 1 << 25
 # Bits of a shard's number: Spark's row numbers of up to a million partitions.
 SHARD_BITS = 53
 SALTS = 8
+# Texts that Spark hands to Python at a time.
+TEXTS_AT_ONCE = 1000
+
+
+@contextmanager
+def _at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run meanwhile hand so many rows at a time to Python.
+
+    By default it is 10,000, which is all shards of a task: they would be in memory
+    together, on both sides.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _index(depth: int):
@@ -130,10 +149,11 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     too high with a chance of one in a billion.
     """
     spark = docs.sparkSession
-    shards = saved(docs.where(F.col(text_col).isNotNull())
-                   .select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.col(text_col).cast("string"))
-                   .mapInArrow(_index(max_words), "lang string, n long, words array<binary>, hashes array<long>, preceding array<int>")
-                   .withColumn("shard", F.monotonically_increasing_id()), "phrase_shards")
+    with _at_once(spark, TEXTS_AT_ONCE):
+        shards = saved(docs.where(F.col(text_col).isNotNull())
+                       .select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.col(text_col).cast("string"))
+                       .mapInArrow(_index(max_words), "lang string, n long, words array<binary>, hashes array<long>, preceding array<int>")
+                       .withColumn("shard", F.monotonically_increasing_id()), "phrase_shards")
     bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
     frequent = []
     # Words and pairs are counted together, since most words are frequent in a large corpus.
@@ -141,17 +161,20 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     for shortest, longest in ((1, 2), (3, 3), (4, max_words)):
         if shortest <= max_words:
             shared = spark.sparkContext.broadcast(bits)
-            counts = (shards.select("shard", "hashes", "preceding")
-                      .mapInArrow(_counts(shortest, min(longest, max_words), shared), "phrase long, n long, pick long"))
-            frequent.append(saved(counts.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("pick").alias("pick"))
-                                  .where(F.col("n") >= min_count), "frequent_phrases"))
+            with _at_once(spark, 1):
+                counts = (shards.select("shard", "hashes", "preceding")
+                          .mapInArrow(_counts(shortest, min(longest, max_words), shared), "phrase long, n long, pick long"))
+                frequent.append(saved(counts.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("pick").alias("pick"))
+                                      .where(F.col("n") >= min_count), "frequent_phrases"))
             shared.unpersist()
             _remember(bits, frequent[-1])
     asked = (reduce(DataFrame.union, frequent).groupBy(F.expr(f"pick & {(1 << SHARD_BITS) - 1}").alias("shard"))
              .agg(F.collect_list(F.struct("phrase", "n")).alias("asked"))
              .select("shard", F.col("asked.phrase").alias("wanted"), F.col("asked.n").alias("totals")))
-    phrases = (shards.drop("n").join(asked, "shard")
-               .mapInArrow(_named(max_words, spark.sparkContext.broadcast(bits)), "lang string, phrase string, length int, n long"))
+    with _at_once(spark, 1):
+        phrases = saved(shards.drop("n").join(asked, "shard")
+                        .mapInArrow(_named(max_words, spark.sparkContext.broadcast(bits)),
+                                    "lang string, phrase string, length int, n long"), "phrases")
     return phrases, shards.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
@@ -178,7 +201,7 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """
     ensure_checkpoint_dir(docs.sparkSession)
     phrases, totals = count_phrases(docs, text_col, lang_col, max_words, min_count)
-    cuts = _in_two(phrases.checkpoint()).withColumnRenamed("n", "a").checkpoint()
+    cuts = _in_two(phrases).withColumnRenamed("n", "a").checkpoint()
     # If any longer phrase is as frequent, so is one with a single word more.
     covered = (cuts.where("k = length - 1 and l = a").select("lang", F.col("left").alias("phrase"))
                .union(cuts.where("k = 1 and r = a").select("lang", F.col("right").alias("phrase"))))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 from deckframe.llm import collocations, spelling
+from deckframe.llm.saved import saved
 
 
 def one_edit(a, b):
@@ -104,3 +105,19 @@ def test_collocations_equal_brute_force(spark):
     got = collocations.mine_collocations(table, min_count=6, top=150)
     assert sorted(tuple(r) for r in got.collect()) == brute_collocations(rows, 6, 150)
     assert collocations.mine_collocations(table.limit(0)).count() == 0
+
+
+def test_shards_reach_python_one_at_a_time(spark, monkeypatch):
+    setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(setting)
+
+    def noted(rows, name):
+        seen.append((name, spark.conf.get(setting)))
+        return saved(rows, name)
+
+    monkeypatch.setattr(collocations, "saved", noted)
+    docs = spark.createDataFrame([("en", "red fox. red fox")], "lang string, text string")
+    phrases, _ = collocations.count_phrases(docs, min_count=2)
+    assert {(r["phrase"], r["n"]) for r in phrases.collect()} == {("red", 2), ("fox", 2), ("red fox", 2)}
+    assert seen == [("phrase_shards", "1000"), *[("frequent_phrases", "1")] * 3, ("phrases", "1")]
+    assert spark.conf.get(setting) == before
